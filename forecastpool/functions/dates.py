@@ -16,19 +16,19 @@ MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 def parse_month(col: Column) -> Column:
     """First day of the month of MM/yyyy text (trimmed); NULL for any other shape."""
     c = F.trim(col)
-    return F.when(c.rlike(MONTH_YEAR), F.try_to_date(F.concat(F.lit("01/"), c), F.lit("dd/MM/yyyy")))
+    return F.when(c.rlike(MONTH_YEAR), F.try_to_date(F.concat(F.lit("01/"), c), "dd/MM/yyyy"))
 
 
 def parse_reporting_month(col: Column) -> Column:
     """Date of MM/01/yyyy text (trimmed); NULL for any other shape."""
     c = F.trim(col)
-    return F.when(c.rlike(MONTH_FIRST_YEAR), F.try_to_date(c, F.lit("MM/dd/yyyy")))
+    return F.when(c.rlike(MONTH_FIRST_YEAR), F.try_to_date(c, "MM/dd/yyyy"))
 
 
 def parse_mdy(col: Column) -> Column:
     """Date of M/d/yyyy text (trimmed); impossible dates and other shapes give NULL."""
     c = F.trim(col)
-    return F.when(c.rlike(MONTH_DAY_YEAR), F.try_to_date(c, F.lit("M/d/yyyy")))
+    return F.when(c.rlike(MONTH_DAY_YEAR), F.try_to_date(c, "M/d/yyyy"))
 
 
 def week_block(date: Column) -> Column:

@@ -21,7 +21,7 @@ import numpy as np
 
 _TINY = 1e-300
 _LOG_HALF = math.log(0.5)
-_GRID = 2**16 + 1
+_GRID = 2**14 + 1
 
 
 def _log1mexp(lv: np.ndarray) -> np.ndarray:
@@ -32,12 +32,15 @@ def _log1mexp(lv: np.ndarray) -> np.ndarray:
 
 
 def _log_p_series(a: float, x: np.ndarray) -> np.ndarray:
+    # Each element stops on its own, so a value never depends on its batch-mates.
     term = np.ones_like(x)
     total = np.ones_like(x)
+    active = np.ones(x.shape, dtype=bool)
     for n in range(1, 2000):
-        term = term * x / (a + n)
-        total = total + term
-        if np.all(term <= total * 1e-17):
+        term = np.where(active, term * x / (a + n), term)
+        total = np.where(active, total + term, total)
+        active = active & (term > total * 1e-17)
+        if not active.any():
             break
     return a * np.log(x) - x - math.lgamma(a + 1.0) + np.log(total)
 
@@ -47,17 +50,21 @@ def _log_q_fraction(a: float, x: np.ndarray) -> np.ndarray:
     c = np.full_like(x, 1.0 / _TINY)
     d = 1.0 / b
     h = d.copy()
+    active = np.ones(x.shape, dtype=bool)
     for i in range(1, 2000):
         an = -i * (i - a)
         b = b + 2.0
-        d = an * d + b
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = b + an / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        delta = d * c
-        h = h * delta
-        if np.all(np.abs(delta - 1.0) < 1e-15):
+        d_new = an * d + b
+        d_new = np.where(np.abs(d_new) < _TINY, _TINY, d_new)
+        c_new = b + an / c
+        c_new = np.where(np.abs(c_new) < _TINY, _TINY, c_new)
+        d_new = 1.0 / d_new
+        delta = d_new * c_new
+        d = np.where(active, d_new, d)
+        c = np.where(active, c_new, c)
+        h = np.where(active, h * delta, h)
+        active = active & (np.abs(delta - 1.0) >= 1e-15)
+        if not active.any():
             break
     return -x + a * np.log(x) - math.lgamma(a) + np.log(h)
 
@@ -117,12 +124,14 @@ class ExpPower:
             target = np.log(tail)
         grid_t, grid_log = _quantile_start(self.k)
         t = np.interp(target, grid_log, grid_t)
+        active = np.ones(t.shape, dtype=bool)
         for _ in range(8):
             lf, _ = self.log_cdf_pair(t)
             step = (lf - target) / np.exp(self.log_pdf(t) - lf)
-            step = np.where(np.isfinite(step), step, 0.0)
+            step = np.where(np.isfinite(step) & active, step, 0.0)
             t = np.minimum(t - step, 0.0)
-            if np.all(np.abs(step) <= 1e-14 * np.maximum(1.0, np.abs(t))):
+            active = active & (np.abs(step) > 1e-14 * np.maximum(1.0, np.abs(t)))
+            if not active.any():
                 break
         out = np.where(p < 0.5, t, -t)
         out = np.where(p == 0.5, 0.0, out)

@@ -188,7 +188,7 @@ def fit_link_glm(
     fit_intercept: bool = True,
     start: dict[int, np.ndarray] | None = None,
     max_iter: int = 25,
-    tol: float = 1e-8,
+    tol: float = 1e-10,
     observed: bool = False,
 ) -> dict[int, GLMFit]:
     """Maximum-likelihood fit of P(y=1) = F_k(b_0 + sum b_i x_i) for every training set.
@@ -224,13 +224,15 @@ def fit_link_glm(
                 continue
             halvings[key] = 0
             converged = old is not None and abs(dev - old) / (abs(dev) + 0.1) < tol
-            if converged or iterations[key] >= max_iter:
-                done[key] = _finish(key, power, betas[key], fit_intercept, dev, st, iterations[key], converged, by_key[key])
-                continue
             try:
                 step = np.linalg.solve(st["info"], st["u"])
             except np.linalg.LinAlgError:
                 step = np.linalg.lstsq(st["info"], st["u"], rcond=None)[0]
+            if converged or iterations[key] >= max_iter:
+                # The last scoring step is already known; taking it costs no pass.
+                final = betas[key] + step if converged else betas[key]
+                done[key] = _finish(key, power, final, fit_intercept, dev, st, iterations[key], converged, by_key[key])
+                continue
             previous[key] = betas[key].copy()
             last_dev[key] = dev
             betas[key] = betas[key] + step

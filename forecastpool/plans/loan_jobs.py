@@ -314,6 +314,9 @@ SELECT loan_identifier, loan_age, monthly_reporting_period, servicer_name, curre
 
 LOAN_OUTCOME_TABLE_SQL = f"WITH {_OUTCOME_CTES} SELECT * FROM outcome"
 
+LOAN_OUTCOME_UPSERT_SQL = f"""WITH {_OUTCOME_CTES}
+SELECT loan_identifier, metropolitan_statistical_area, zero_balance_code, last_loan_age FROM outcome"""
+
 LOAN_OUTCOME_PREVIEW_SQL = f"""WITH {_OUTCOME_CTES}
 SELECT loan_identifier, seller_name, original_interest_rate, zero_balance_code, last_loan_age
 FROM outcome ORDER BY loan_identifier LIMIT 10"""

@@ -42,37 +42,45 @@ CHOSEN_POWER = 4.25
 class Study:
     """Repaired, cached forecast table with the expensive steps computed once on demand."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str = FORECASTS, experts=EXPERTS, label: str = "y", key: str = "row_id"):
+    def __init__(
+        self, spark: SparkSession, data_dir: str | None, table: str = FORECASTS, experts=EXPERTS, label: str = "y", key: str = "row_id",
+        frame: DataFrame | None = None, fold_powers=FOLD_POWERS, full_powers=FULL_POWERS,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.experts = list(experts)
         self.label = label
         self.key = key
-        raw = read_table(spark, data_dir, table).select(key, "fold", label, *self.experts)
+        self.fold_powers = list(fold_powers)
+        self.full_powers = list(full_powers)
+        source = frame if frame is not None else read_table(spark, data_dir, table)
+        raw = source.select(key, "fold", label, *self.experts)
         self.repair = fit_repair(raw, self.experts)
         self.table = prepared(self.repair.transform(raw), [key, "fold", label, *self.experts])
         self.folds = [r[0] for r in self.table.select("fold").distinct().orderBy("fold").collect()]
         self._fold_path = {}
         self._full_path = {}
 
-    def fold_path(self, powers=FOLD_POWERS):
+    def fold_path(self, powers=None):
+        powers = self.fold_powers if powers is None else powers
         key = tuple(powers)
         if key not in self._fold_path:
             sets = [(int(q), int(q)) for q in self.folds]
             self._fold_path[key] = variance_path(self.table, self.experts, powers, sets, self.label, "fold")
         return self._fold_path[key]
 
-    def full_path(self, powers=FULL_POWERS):
+    def full_path(self, powers=None):
+        powers = self.full_powers if powers is None else powers
         key = tuple(powers)
         if key not in self._full_path:
             self._full_path[key] = variance_path(self.table, self.experts, powers, [(0, None)], self.label, None)
         return self._full_path[key]
 
-    def final_model(self, power=CHOSEN_POWER, powers=FULL_POWERS):
+    def final_model(self, power=CHOSEN_POWER, powers=None):
         step = steps_at(self.full_path(powers), power)[0]
         return fit_ensemble(self.table, self.experts, power, step.v, self.repair, self.label, start=step.coefficients)
 
-    def cross_validated(self, power=CHOSEN_POWER, powers=FOLD_POWERS) -> DataFrame:
+    def cross_validated(self, power=CHOSEN_POWER, powers=None) -> DataFrame:
         """Held-out p_hat (fold variances at ``power``), p_prob_no_int and p_bar per row."""
         at = steps_at(self.fold_path(powers), power)
         sets = [TrainingSet(int(q), int(q), tuple(float(x) for x in at[int(q)].v)) for q in self.folds]

@@ -113,6 +113,10 @@ def steps_at(steps: Sequence[PathStep], power: float) -> dict[int, PathStep]:
     return found
 
 
+INSIDE_LOW = float(np.finfo(float).tiny)
+INSIDE_HIGH = float(np.nextafter(1.0, 0.0))
+
+
 def predict_column(
     columns: Sequence[str],
     power: float,
@@ -142,7 +146,9 @@ def predict_column(
             x = np.column_stack([noisy_quantile(power, v[j], p[rows, j]) for j in range(len(cols))])
             eta = x @ (b[1:] if fit_intercept else b) + (b[0] if fit_intercept else 0.0)
             out[rows] = np.exp(law.log_cdf_pair(eta)[0])
-        return pd.Series(out)
+        # The true probability is strictly inside (0, 1); where exp underflows or rounds
+        # to 1, return the nearest double on the inside.
+        return pd.Series(np.clip(out, INSIDE_LOW, INSIDE_HIGH))
 
     fields = [F.col(c) for c in cols]
     if fold:

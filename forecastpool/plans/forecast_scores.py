@@ -303,7 +303,7 @@ FORECAST_MEAN_POOL_SQL = """
 SELECT row_id, true AS labelled, (rlr + rf + xgb) / 3 AS p_bar FROM expert_forecasts
 UNION ALL SELECT row_id, false, (rlr + rf + xgb) / 3 FROM new_forecasts"""
 
-FORECAST_ECDF_SQL = f"""WITH {_LONG_RAW}, pts AS (SELECT round(i * 0.05, 2) AS x FROM range(1, 20) t(i))
+FORECAST_ECDF_SQL = f"""WITH {_LONG_RAW}, pts AS (SELECT CAST(round(i * 0.05, 2) AS DOUBLE) AS x FROM range(1, 20) t(i))
 SELECT expert, x, avg(CASE WHEN p <= x THEN 1.0 ELSE 0.0 END) AS share FROM long, pts GROUP BY expert, x"""
 
 FORECAST_SUMMARY_SQL = f"""WITH {_LONG_RAW}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,35 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+_SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, once per application.
+
+    Arrow-batched tasks unpickle functions of this package, so every executor's Python
+    must be able to import it, wherever the application was started. A zip of the
+    package's sources is added to the application's Python files; Spark serves it from
+    the driver to each executor, as it does for ``--py-files``.
+    """
+    sc = spark.sparkContext
+    with _SHIP_LOCK:
+        if sc.applicationId in _SHIPPED:
+            return
+        package = os.path.dirname(os.path.abspath(__file__))
+        parent = os.path.dirname(package)
+        archive = os.path.join(tempfile.mkdtemp(prefix="forecastpool-code-"), "forecastpool.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+            for folder, _, files in os.walk(package):
+                for name in sorted(files):
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        z.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(archive)
+        _SHIPPED.add(sc.applicationId)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -34,6 +65,7 @@ def shared_dir(spark: SparkSession) -> str:
     and registered, so that single-machine runs work out of the box. On a cluster the
     setting is required.
     """
+    ship_package(spark)
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)

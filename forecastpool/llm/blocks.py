@@ -117,3 +117,14 @@ def apply_answers(blocked: DataFrame, answers: DataFrame, use: Callable[[pa.Tabl
         return use(docs, replies.sort_by("share")["answer"].to_pylist())
 
     return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+
+
+def ask_in_place(docs: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]) -> DataFrame:
+    """Questions of each Arrow batch of documents where it lies, for answers about the corpus as a whole."""
+    n = shares(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from questions(0, *keys_of(pa.Table.from_batches([batch])), n).to_batches()
+
+    return docs.mapInArrow(run, QUESTIONS)

@@ -16,6 +16,9 @@ from .text import SPACES, lines, space_words, trimmed
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
 
+# Insults that mark abusive texts when several occur.
+INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+
 # Each rule's name and the condition under which a document fails it; a rule's bit is its place.
 RULES = (
     ("few_words", "n_words < 20"),
@@ -24,12 +27,13 @@ RULES = (
     ("repeated_lines", "2 * n_dup_lines > n_lines"),
     ("short_words", "word_chars < 2 * n_words"),
     ("long_words", "word_chars > 20 * n_words"),
+    ("insults", "n_insults >= 2"),
 )
 
 # Rules that reject a document, by version of the policy.
 POLICIES = {
     "base": ("few_words", "repeated_words"),
-    "prose": ("few_words", "repeated_words", "symbols", "repeated_lines", "short_words", "long_words"),
+    "prose": ("few_words", "repeated_words", "symbols", "repeated_lines", "short_words", "long_words", "insults"),
 }
 
 
@@ -42,7 +46,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with its measurements, all bigint; a missing text measures 0 everywhere.
 
     n_words; word_chars, the characters in words; n_symbols; n_lines, the lines with a word;
-    n_dup_lines, those equal to an earlier one; n_repeat_words, the words inside windows of
+    n_dup_lines, those equal to an earlier one; n_insults, the words of ``INSULTS``; n_repeat_words, the words inside windows of
     eight words that occur more than once in the text.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -51,6 +55,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "_words": space_words(F.col(text)),
         "_lines": F.filter(lines(F.col(text)), lambda x: trimmed(x) != ""),
         "word_chars": F.length(F.translate(whole, SPACES, "")).cast("long"),
+        "n_insults": F.regexp_count(whole, F.lit(rf"(?i)\b(?:{'|'.join(INSULTS)})\b")).cast("long"),
         "n_symbols": (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("long"),
     })
     base = base.withColumns({

@@ -73,7 +73,8 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     tried = exact.join(kept.withColumnRenamed("item_id", "name"), exact["item_id"] == kept["key"])
     tried = tried.groupBy("doc_id").agg(F.collect_list(F.struct("name", "begin", "words", "n", "size")).alias("_tried")).withColumnRenamed("doc_id", "_doc")
     tried = tried.join(near, F.col("_doc") == F.col("_near"), "full").select(F.coalesce("_doc", "_near").alias("_doc"), "_tried", "near_items")
-    read = docs.select("doc_id", letter_words(F.col("text")).alias("_words")).join(tried, F.col("doc_id") == F.col("_doc"), "left")
+    # Texts cross the network rather than their words, which take twice the room.
+    read = docs.select("doc_id", "text").join(tried, F.col("doc_id") == F.col("_doc"), "left").withColumn("_words", letter_words(F.col("text")))
 
     def windows(t):
         same = lambda i: (t["begin"] + i >= 0) & (F.slice("_words", F.greatest(t["begin"] + i + 1, F.lit(1)), t["size"]) == F.slice(t["words"], i + 1, t["size"]))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import stripped
+
 # A plain decimal number: optional sign, digits, optionally a point followed by digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
@@ -21,7 +23,7 @@ def fits_decimal(col: Column, precision: int, scale: int) -> Column:
 
     NULL or empty text yields NULL (neither fit nor failure).
     """
-    c = F.trim(col)
+    c = stripped(col)
     present = c != F.lit("")
     ok = c.rlike(PLAIN_DECIMAL) & (integer_digits(c) <= F.lit(precision - scale))
     return F.when(present, ok)
@@ -29,11 +31,11 @@ def fits_decimal(col: Column, precision: int, scale: int) -> Column:
 
 def to_decimal(col: Column, precision: int, scale: int) -> Column:
     """Decimal value of text that fits the type, else NULL (rounded half up to the scale)."""
-    c = F.trim(col)
+    c = stripped(col)
     return F.when(fits_decimal(c, precision, scale), c.try_cast(f"decimal({precision},{scale})"))
 
 
 def to_integer(col: Column) -> Column:
     """Whole-number text (trimmed) as bigint; anything else gives NULL."""
-    c = F.trim(col)
+    c = stripped(col)
     return F.when(c.rlike(PLAIN_INTEGER), c.try_cast("bigint"))

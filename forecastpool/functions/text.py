@@ -6,9 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def stripped(col: Column) -> Column:
+    """Text without white space at its ends: spaces, tabs and line ends."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
+
+
 def clean_text(col: str | Column, null_words: tuple[str, ...] = ()) -> Column:
     """Trim white space; empty text and any of ``null_words`` (exact case) become NULL."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = stripped(F.col(col) if isinstance(col, str) else col)
     missing = c == F.lit("")
     for word in null_words:
         missing = missing | (c == F.lit(word))

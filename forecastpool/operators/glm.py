@@ -194,7 +194,8 @@ def fit_link_glm(
     """Maximum-likelihood fit of P(y=1) = F_k(b_0 + sum b_i x_i) for every training set.
 
     Fisher scoring with step halving whenever the deviance rises; convergence when the
-    relative change of deviance is below ``tol``. Returns one :class:`GLMFit` per set.
+    relative change of deviance is below ``tol``. Returns one :class:`GLMFit` per set. A set
+    that does not converge, as when its forecasts separate the outcomes, is an error.
     """
     d = len(experts) + int(fit_intercept)
     betas = {}
@@ -222,16 +223,17 @@ def fit_link_glm(
                 halvings[key] += 1
                 still.append(key)
                 continue
-            halvings[key] = 0
             converged = old is not None and abs(dev - old) / (abs(dev) + 0.1) < tol
+            if not converged and (halvings[key] >= 30 or iterations[key] >= max_iter):
+                raise RuntimeError(f"training set {key} has no maximum within {max_iter} steps at power {power}: do its forecasts separate the outcomes?")
+            halvings[key] = 0
             try:
                 step = np.linalg.solve(st["info"], st["u"])
             except np.linalg.LinAlgError:
                 step = np.linalg.lstsq(st["info"], st["u"], rcond=None)[0]
-            if converged or iterations[key] >= max_iter:
+            if converged:
                 # The last scoring step is already known; taking it costs no pass.
-                final = betas[key] + step if converged else betas[key]
-                done[key] = _finish(key, power, final, fit_intercept, dev, st, iterations[key], converged, by_key[key])
+                done[key] = _finish(key, power, betas[key] + step, fit_intercept, dev, st, iterations[key], converged, by_key[key])
                 continue
             previous[key] = betas[key].copy()
             last_dev[key] = dev

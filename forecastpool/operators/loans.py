@@ -153,6 +153,11 @@ def usable_history(performance: DataFrame, columns: tuple[str, ...] = LATEST_STA
     ).where(F.col("loan_identifier").isNotNull() & F.col("loan_age").isNotNull())
 
 
+def outcome_history(performance: DataFrame, columns: tuple[str, ...] = LATEST_STATUS_COLUMNS) -> DataFrame:
+    """Usable history rows whose age also fits the outcome table's decimal(10,0)."""
+    return usable_history(performance, columns).where(F.abs("loan_age") < 10**10)
+
+
 def latest_records(history: DataFrame, columns: tuple[str, ...] = LATEST_STATUS_COLUMNS) -> DataFrame:
     """Each loan's row of greatest age; for equal age the greatest source file wins.
 
@@ -182,7 +187,7 @@ def outcome_table(acquisitions: DataFrame, performance: DataFrame) -> DataFrame:
     so the join is between two tables already partitioned the same way.
     """
     acq = latest_acquisitions(acquisitions)
-    last = latest_records(usable_history(performance), ("metropolitan_statistical_area", "zero_balance_code"))
+    last = latest_records(outcome_history(performance), ("metropolitan_statistical_area", "zero_balance_code"))
     return acq.join(last, "loan_identifier", "inner").select(
         *ACQUISITION_COLUMNS,
         "metropolitan_statistical_area",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import EXPERTS
-from ..functions.exppower import noisy_quantile
+from ..functions.exppower import noisy_cdf, noisy_quantile
 from ..operators import scoring
 from ..operators.ensemble import (
     EnsembleModel,
@@ -238,6 +238,21 @@ def _quantile_udf(power: float, v: float):
     return information
 
 
+def information_to_probability(spark: SparkSession, data_dir: str, power: float = 4.25, variances=(0.05, 0.1, 0.02)) -> DataFrame:
+    """q_e = G_{k,v_e}(4 p_e - 2) for every forecast as stored: information values back to probabilities."""
+    df = forecasts(spark, data_dir)
+    columns = [_probability_udf(power, float(v))(4 * F.col(e) - 2).alias(f"q_{e}") for e, v in zip(EXPERTS, variances)]
+    return df.select("row_id", *columns)
+
+
+def _probability_udf(power: float, v: float):
+    @F.pandas_udf(T.DoubleType())
+    def probability(x: pd.Series) -> pd.Series:
+        return pd.Series(noisy_cdf(power, v, x.to_numpy(dtype=float)))
+
+    return probability
+
+
 def information_term_variances(spark: SparkSession, data_dir: str, power: float = 4.25, coefficients=(1.0, 0.5, 1.5)) -> DataFrame:
     """Per training set of the folds: variance of the weighted information sum and the
     residual variances, from per-fold moment sums combined as totals minus the fold."""

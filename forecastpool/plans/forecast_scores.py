@@ -7,6 +7,8 @@ and serve as independent checks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ FORECASTS = "expert_forecasts"
 NEW_FORECASTS = "new_forecasts"
 ECDF_POINTS = tuple(round(0.05 * i, 2) for i in range(1, 20))
 PERCENTILES = tuple(round(0.01 * i, 2) for i in range(1, 100))
-AUC_BINS = 100_000
+AUC_BINS = 5_000
 
 
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +127,20 @@ def forecast_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binned_auc_approx(spark: SparkSession, data_dir: str, bins: int = AUC_BINS) -> DataFrame:
-    """AUC from class counts in fixed-width score bins; per group state is at most ``bins`` rows."""
+    """AUC from class counts in bins whose edges are quantiles of the forecasts themselves.
+
+    The state per group is at most ``bins`` rows, and forecasts that lie close together
+    are told apart as well as any others.
+    """
+    from pyspark.ml.feature import Bucketizer
     from pyspark.sql import Window
 
-    long = _long(forecasts(spark, data_dir))
-    b = F.least(F.greatest(F.floor(F.col("p") * bins), F.lit(0)), F.lit(bins - 1))
-    counts = long.where(F.col("p").isNotNull()).groupBy("fold", "expert", b.alias("bin")).agg(
+    long = _long(forecasts(spark, data_dir)).where("p is not null")
+    marks = long.select(F.percentile_approx("p", [i / bins for i in range(1, bins)], 10 * bins)).first()[0] or []
+    edges = [-math.inf, *sorted(set(marks)), math.inf]
+    long = Bucketizer(splits=edges, inputCol="p", outputCol="_bin").transform(long) if len(edges) > 2 else long.withColumn("_bin", F.lit(0.0))
+    b = F.col("_bin")
+    counts = long.groupBy("fold", "expert", b.alias("bin")).agg(
         F.sum(F.col("y").cast("long")).alias("pos"), F.sum((1 - F.col("y")).cast("long")).alias("neg")
     )
     w = Window.partitionBy("fold", "expert").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_month
+from ..functions.dates import parse_month, parse_reporting_month
 from ..functions.text import clean_text
 from ..operators import loans
 from ..operators.features import band, fit_mean_fill
@@ -161,16 +161,51 @@ def credit_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     inside = (score >= 300) & (score <= 850)
     index = F.when(inside, F.greatest(F.ceil((score - 300) / 50) - 1, F.lit(0)))
     counts = outcome(spark, data_dir).groupBy(index.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("loans"))
-    bins = spark.range(11).select(F.col("id").cast("int").alias("bin"))
-    declared = bins.join(counts, "bin", "left").select(
-        (F.lit(300) + F.col("bin") * 50).cast("int").alias("bin_low"),
-        (F.lit(350) + F.col("bin") * 50).cast("int").alias("bin_high"),
+    # Bin 11 stands for no bin, so that its row is there even when no score is missing.
+    counts = counts.withColumn("bin", F.coalesce("bin", F.lit(11)))
+    bins = spark.range(12).select(F.col("id").cast("int").alias("bin"))
+    declared = F.col("bin") < 11
+    return bins.join(counts, "bin", "left").select(
+        F.when(declared, 300 + F.col("bin") * 50).cast("int").alias("bin_low"),
+        F.when(declared, 350 + F.col("bin") * 50).cast("int").alias("bin_high"),
         F.coalesce("loans", F.lit(0)).cast("long").alias("loans"),
     )
-    other = counts.where(F.col("bin").isNull()).select(
-        F.lit(None).cast("int").alias("bin_low"), F.lit(None).cast("int").alias("bin_high"), F.col("loans").cast("long")
+
+
+def loan_default_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each origination quarter's loans that had defaulted by each age.
+
+    Loans are first counted per quarter and age, so the running sums see a few rows each.
+    """
+    month = parse_month(F.col("origination_date"))
+    vintage = F.concat(F.year(month).cast("string"), F.lit("Q"), F.quarter(month).cast("string"))
+    ages = outcome(spark, data_dir).groupBy(vintage.alias("vintage"), "last_loan_age").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(loans.default_flag(F.col("zero_balance_code"))).alias("d")
+    )
+    whole = Window.partitionBy("vintage")
+    so_far = whole.orderBy("last_loan_age").rowsBetween(Window.unboundedPreceding, 0)
+    out = ages.select("vintage", "last_loan_age", F.sum("n").over(whole).alias("loans"), F.sum("d").over(so_far).alias("defaults"))
+    return out.withColumn("default_share", F.col("defaults") / F.col("loans"))
+
+
+def loan_delinquency_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often loans in one delinquency state are in another the month after.
+
+    One record counts per loan and age, the one that :func:`loans.latest_records` would
+    take. States meet within one loan's months, at most a few hundred rows.
+    """
+    history = loans.usable_history(read_table(spark, data_dir, PERFORMANCE))
+    month = parse_reporting_month(F.col("monthly_reporting_period")).alias("_month")
+    best = F.max(F.struct("source_file", month, *loans.LATEST_STATUS_COLUMNS)).alias("best")
+    months = history.groupBy("loan_identifier", "loan_age").agg(best)
+    code = F.col("best.zero_balance_code")
+    state = F.when(loans.default_flag(code) == 1, "default").when(code.isNotNull(), "closed").otherwise(F.col("best.current_loan_delinquency_status"))
+    following = Window.partitionBy("loan_identifier").orderBy("loan_age")
+    steps = months.select("loan_identifier", "loan_age", state.alias("from_state")).select(
+        "from_state", F.lead("from_state").over(following).alias("to_state"), (F.lead("loan_age").over(following) - F.col("loan_age")).alias("months")
     )
-    return declared.unionByName(other)
+    counts = steps.where("months = 1").groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("transitions"))
+    return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_state")))
 
 
 def loan_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ensemble import EnsembleModel
 from ..session import new_output_dir
+from .loan_streams import arriving
 
 NEW_FORECASTS = "new_forecasts"
 
@@ -46,5 +47,6 @@ def stream_ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "stream-scores")
     model_path = os.path.join(out, "model")
     model.save(spark, model_path)
-    run_scoring(spark, model_path, data_dir, out, pattern=f"{NEW_FORECASTS}.parquet")
+    folder, pattern = arriving(spark, data_dir, NEW_FORECASTS)
+    run_scoring(spark, model_path, folder, out, pattern)
     return spark.read.parquet(os.path.join(out, "scores")).select("row_id", F.col("p_hat").cast("double"))

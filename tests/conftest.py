@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -26,10 +25,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", 4, "forecastpool-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="fp-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,0 +1,120 @@
+"""Logistic regression with an absolute-value penalty, on categories and numbers.
+
+Categories stand as level numbers; their one-hot columns are never written out. Columns are
+standardised, and the intercept carries no penalty.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+MAX_STEPS = 20_000
+
+
+class OneHot:
+    """One-hot columns of categories, then numbers, centred and scaled by the rows given.
+
+    The first category keeps a column for every level, later ones drop their first level.
+    Dropped and constant columns have an infinite scale, so they never gain a coefficient.
+    """
+
+    def __init__(self, table: np.ndarray, levels: Sequence[int]):
+        sizes = np.array([size for size in levels if size], int)
+        self.starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(int)
+        self.is_category = np.array(levels) > 0
+        self.hot = int(sizes.sum())
+        self.codes, self.numbers = self._split(table)
+        n = len(table)
+        share = np.bincount(self.codes.ravel(), minlength=self.hot) / n
+        self.mean = np.concatenate([share, self.numbers.mean(0)])
+        spread = np.concatenate([np.sqrt(share * (1 - share)), self.numbers.std(0)])
+        spread[self.starts[1:]] = 0.0
+        self.scale = np.where(spread > 1e-9 * (1.0 + np.abs(self.mean)), spread, np.inf)
+        # Numbers are kept standardised; one-hot columns are centred by arithmetic.
+        self.numbers = (self.numbers - self.mean[self.hot :]) / self.scale[self.hot :]
+
+    def _split(self, table):
+        return table[:, self.is_category].astype(np.int64) + self.starts, table[:, ~self.is_category]
+
+    def times(self, w: np.ndarray) -> np.ndarray:
+        u = w[: self.hot] / self.scale[: self.hot]
+        return u[self.codes].sum(1) - self.mean[: self.hot] @ u + self.numbers @ w[self.hot :]
+
+    def back(self, r: np.ndarray) -> np.ndarray:
+        hot = np.bincount(self.codes.ravel(), np.repeat(r, self.codes.shape[1]), self.hot)
+        return np.concatenate([(hot - self.mean[: self.hot] * r.sum()) / self.scale[: self.hot], r @ self.numbers])
+
+    def plain(self, w: np.ndarray, intercept: float) -> np.ndarray:
+        """Coefficients for unscaled columns, the intercept last."""
+        u = w / self.scale
+        return np.append(u, intercept - self.mean @ u)
+
+
+def margins(plain: np.ndarray, table: np.ndarray, levels: Sequence[int]) -> np.ndarray:
+    """Log odds of rows under unscaled coefficients."""
+    is_category = np.array(levels) > 0
+    sizes = np.array(levels)[is_category]
+    codes = table[:, is_category].astype(np.int64) + np.cumsum(sizes) - sizes
+    return plain[codes].sum(1) + table[:, ~is_category] @ plain[sizes.sum() : -1] + plain[-1]
+
+
+def penalty_path(x: OneHot, y: np.ndarray, count: int, ratio: float = 1e-4) -> np.ndarray:
+    """Log-spaced penalties from the least that leaves every coefficient at zero."""
+    top = np.abs(x.back(y - y.mean())).max() / len(y)
+    return max(top, 1e-12) * (1 + 1e-9) * ratio ** (np.arange(count) / max(count - 1, 1))
+
+
+def _gap(x: OneHot, y, w, b, penalty) -> tuple[float, float]:
+    """How far the penalised loss can be above its least value, by the dual problem, and the
+    best intercept for these coefficients."""
+    margin = x.times(w)
+    for _ in range(3):
+        p = 1.0 / (1.0 + np.exp(-(margin + b)))
+        b -= (p - y).sum() / max((p * (1 - p)).sum(), 1e-12)
+    p = 1.0 / (1.0 + np.exp(-(margin + b)))
+    loss = np.logaddexp(0.0, margin + b).mean() - (y * (margin + b)).mean() + penalty * np.abs(w).sum()
+    steepest = np.abs(x.back(p - y)).max() / len(y)
+    q = np.clip(y + min(1.0, penalty / max(steepest, 1e-300)) * (p - y), 1e-15, 1 - 1e-15)
+    return loss + (q * np.log(q) + (1 - q) * np.log(1 - q)).mean(), b
+
+
+def lasso_path(x: OneHot, y: np.ndarray, penalties: Sequence[float], tolerance: float = 1e-3) -> Iterator[tuple[np.ndarray, float]]:
+    """Standardised coefficients and intercept at each penalty, each fit starting from the last.
+
+    Accelerated proximal steps run until the duality gap is below ``tolerance`` times the loss
+    of the intercept alone; a fit that does not get there raises an error.
+    """
+    n = len(y)
+    direction = np.random.default_rng(0).normal(size=x.hot + x.numbers.shape[1])
+    size = 1.0
+    for _ in range(50):
+        direction = x.back(x.times(direction)) / n
+        size = max(float(np.linalg.norm(direction)), 1e-12)
+        direction = direction / size
+    bound = 0.25 * max(1.0, 1.05 * size)
+    share = (y.sum() + 0.5) / (n + 1.0)
+    w, b = np.zeros(len(direction)), float(np.log(share / (1 - share)))
+    null = -(share * np.log(share) + (1 - share) * np.log(1 - share))
+    for penalty in penalties:
+        ahead, ahead_b, pace = w, b, 1.0
+        for step in range(MAX_STEPS):
+            if step % 20 == 0:
+                gap, best = _gap(x, y, w, b, penalty)
+                if gap <= tolerance * null:
+                    b = best
+                    break
+            r = (1.0 / (1.0 + np.exp(-(x.times(ahead) + ahead_b))) - y) / n
+            moved = ahead - x.back(r) / bound
+            new = np.sign(moved) * np.maximum(np.abs(moved) - penalty / bound, 0.0)
+            new_b = ahead_b - r.sum() / bound
+            if (ahead - new) @ (new - w) > 0:
+                pace = 1.0
+            next_pace = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+            push = (pace - 1) / next_pace
+            ahead, ahead_b = new + push * (new - w), new_b + push * (new_b - b)
+            w, b, pace = new, new_b, next_pace
+        else:
+            raise ArithmeticError(f"the fit at penalty {penalty:g} did not settle within {MAX_STEPS} steps")
+        yield w, b

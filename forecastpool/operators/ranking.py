@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,60 +39,29 @@ def running_totals(
     spark = df.sparkSession
     shared_dir(spark)
     keys = [F.col(g) for g in group_cols] + list(order_by)
-    staged = (
-        df.repartitionByRange(_slices(spark), *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(SLICE, F.spark_partition_id())
-    )
+    staged = df.repartitionByRange(_slices(spark), *keys).withColumn(SLICE, F.spark_partition_id())
     # The slice boundaries come from sampling; freezing them keeps the two passes
     # below consistent even if a task is re-run after an executor loss.
     staged = staged.checkpoint(eager=True)
 
-    out_fields = list(staged.schema.fields)
-    sum_types = {}
-    for c in sum_cols:
-        dtype = staged.schema[c].dataType
-        sum_types[c] = (
-            T.LongType() if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.BooleanType)) else T.DoubleType()
-        )
-        out_fields.append(T.StructField(f"_local_{c}", sum_types[c], True))
-    schema = T.StructType(out_fields)
-    group_list = list(group_cols)
-    sums = list(sum_cols)
-
-    def local_prefix(batches):
-        carry: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys_frame = pdf[[SLICE] + group_list]
-            key_tuples = list(keys_frame.itertuples(index=False, name=None))
-            grouped = pdf.groupby([SLICE] + group_list, sort=False)
-            cums = grouped[sums].cumsum()
-            if carry:
-                base = pd.DataFrame([carry.get(k, (0,) * len(sums)) for k in key_tuples], columns=sums, index=pdf.index)
-                cums = cums + base
-            for k, row in zip(key_tuples, cums.itertuples(index=False, name=None)):
-                carry[k] = row
-            out = pdf.copy()
-            for c in sums:
-                out[f"_local_{c}"] = cums[c].astype("int64" if isinstance(sum_types[c], T.LongType) else "float64")
-            yield out
-
-    local = staged.mapInPandas(local_prefix, schema)
-    totals = staged.groupBy(SLICE, *group_cols).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    whole = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
+    numbers = {c: F.col(c).cast("long" if isinstance(staged.schema[c].dataType, whole) else "double") for c in sum_cols}
+    within = Window.partitionBy(SLICE, *group_cols).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged.withColumns({f"_local_{c}": F.sum(n).over(within) for c, n in numbers.items()})
+    totals = staged.groupBy(SLICE, *group_cols).agg(*[F.sum(n).alias(f"_tot_{c}") for c, n in numbers.items()])
     before = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        SLICE,
-        *group_cols,
+        F.col(SLICE).alias("_at"),
+        *[F.col(g).alias(f"_of_{g}") for g in group_cols],
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
     )
-    joined = local.join(offsets, [SLICE, *group_cols], "inner")
-    result = joined.select(
-        *[F.col(f.name) for f in df.schema.fields],
-        *[(F.col(f"_local_{c}") + F.col(f"_off_{c}")).cast(sum_types[c]).alias(prefix + c) for c in sum_cols],
+    # A slice is one range of (group, order), so the offsets number at most slices + groups.
+    same = F.col(SLICE) == F.col("_at")
+    for g in group_cols:
+        same &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    return local.join(F.broadcast(offsets), same).select(
+        *df.columns, *[(F.col(f"_local_{c}") + F.col(f"_off_{c}")).alias(prefix + c) for c in sum_cols]
     )
-    return result
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:

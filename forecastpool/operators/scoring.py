@@ -48,31 +48,39 @@ def _out_of_range(p):
     return p.isNull() | (p < 0) | (p > 1)
 
 
+def _loss(y, p):
+    """Negative log likelihood of one forecast; +inf for a certain miss."""
+    return F.when(
+        y == 1, F.when(p == 0, F.lit(INF)).otherwise(-F.log(p))
+    ).otherwise(F.when(p == 1, F.lit(INF)).otherwise(-F.log1p(-p)))
+
+
+def _scaled_gain(y, p, c):
+    """Gain over the baseline c, in units of what the forecast's side of c can win."""
+    gain = F.when(
+        y == 1, F.when(p == 0, F.lit(-INF)).otherwise(F.log(p) - F.log(c))
+    ).otherwise(F.when(p == 1, F.lit(-INF)).otherwise(F.log1p(-p) - F.log1p(-c)))
+    return gain / F.when(p <= c, -F.log1p(-c)).otherwise(-F.log(c))
+
+
 def log_loss(long: DataFrame, by: Sequence[str], label: str = "y", p: str = "p") -> DataFrame:
     """Mean negative log likelihood per group; +inf for a certain miss, NULL if any p is outside [0, 1]."""
-    pc, y = F.col(p), F.col(label)
-    loss = F.when(
-        y == 1, F.when(pc == 0, F.lit(INF)).otherwise(-F.log(pc))
-    ).otherwise(F.when(pc == 1, F.lit(INF)).otherwise(-F.log1p(-pc)))
+    pc = F.col(p)
     bad = F.max(_out_of_range(pc).cast("int"))
-    return long.groupBy(*by).agg(F.when(bad == 1, F.lit(None).cast("double")).otherwise(F.avg(loss)).alias("log_loss"))
+    return long.groupBy(*by).agg(F.when(bad == 1, F.lit(None).cast("double")).otherwise(F.avg(_loss(F.col(label), pc))).alias("log_loss"))
 
 
 def asymmetric_score(long: DataFrame, baselines: DataFrame, by: Sequence[str], on: Sequence[str], label: str = "y", p: str = "p", c: str = "c") -> DataFrame:
     """Mean of gain / scale against a per-group baseline ``c`` joined on ``on``.
 
     gain = ln(p/c) if y = 1 else ln((1-p)/(1-c)); scale = -ln(1-c) if p <= c else -ln(c).
+    ``baselines`` has one row per fold.
     """
-    joined = long.join(baselines.select(*on, c), list(on), "inner")
-    pc, y, cc = F.col(p), F.col(label), F.col(c)
-    gain = F.when(
-        y == 1, F.when(pc == 0, F.lit(-INF)).otherwise(F.log(pc) - F.log(cc))
-    ).otherwise(F.when(pc == 1, F.lit(-INF)).otherwise(F.log1p(-pc) - F.log1p(-cc)))
-    scale = F.when(pc <= cc, -F.log1p(-cc)).otherwise(-F.log(cc))
+    joined = long.join(F.broadcast(baselines.select(*on, c)), list(on), "inner")
+    pc = F.col(p)
     bad = F.max(_out_of_range(pc).cast("int"))
-    return joined.groupBy(*by).agg(
-        F.when(bad == 1, F.lit(None).cast("double")).otherwise(F.avg(gain / scale)).alias("asym_score")
-    )
+    score = F.avg(_scaled_gain(F.col(label), pc, F.col(c)))
+    return joined.groupBy(*by).agg(F.when(bad == 1, F.lit(None).cast("double")).otherwise(score).alias("asym_score"))
 
 
 def auc(long: DataFrame, by: Sequence[str], label: str = "y", p: str = "p") -> DataFrame:
@@ -139,7 +147,7 @@ def cumulative_gains(long: DataFrame, by: Sequence[str], label: str = "y", p: st
     """Per row: rank, running positives, and gain = positives / all positives - rank / n."""
     ranked = ranked_by_forecast(long, by, label, p, key)
     totals = long.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("long")).alias("_p"))
-    return ranked.join(totals, list(by), "inner").withColumn(
+    return ranked.join(F.broadcast(totals), list(by), "inner").withColumn(
         "gain", F.when(F.col("_p") > 0, F.col("positives") / F.col("_p")) - F.col("rank") / F.col("_n")
     ).drop("_n", "_p")
 
@@ -147,20 +155,40 @@ def cumulative_gains(long: DataFrame, by: Sequence[str], label: str = "y", p: st
 def fold_scores(
     long: DataFrame, rates: DataFrame, fold: str = "fold", model: str = "model", label: str = "y", p: str = "p", key: str = "row_id"
 ) -> DataFrame:
-    """All four metrics per (fold, model).
+    """All four metrics per (fold, model), from one ranking of the forecasts.
 
     ``rates`` is :func:`training_base_rates` of the labelled table; its training base rate
     is the asymmetric score's baseline for the fold.
     """
     by = [fold, model]
-    baselines = rates.select(fold, F.col("training_base_rate").alias("c"))
-    ll = log_loss(long, by, label, p)
-    asym = asymmetric_score(long, baselines, by, [fold], label, p)
-    a = auc(long, by, label, p)
-    g = gini(long, by, label, p, key).drop("_m")
-    return (
-        ll.join(asym, by, "full").join(a, by, "full").join(g, by, "full")
-        .select(F.col(fold).cast("int").alias(fold), F.col(model), "log_loss", "asym_score", "auc", "gini")
+    baselines = F.broadcast(rates.select(fold, F.col("training_base_rate").alias("_c")))
+    ranked = ranked_by_forecast(long, by, label, p, key).join(baselines, fold, "left")
+    y, pc = F.col(label), F.col(p)
+    loss, gain = _loss(y, pc), _scaled_gain(y, pc, F.col("_c"))
+    # Tied forecasts meet in one row, which the area under the curve needs; the rest are sums.
+    tied = ranked.groupBy(*by, p).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(y.cast("long")).alias("_pos"),
+        F.sum(y.cast("double") * F.col("rank")).alias("_yr"),
+        F.max(F.col("rank") - F.col("positives")).alias("_above"),
+        F.sum(loss).alias("_loss"),
+        F.sum(gain).alias("_gain"),
+    ).withColumn("_neg", F.col("_n") - F.col("_pos"))
+    known = pc.isNotNull()
+    totals = tied.groupBy(*by).agg(
+        F.max(_out_of_range(pc)).alias("_bad"),
+        *[F.sum(c).alias(c) for c in ("_n", "_pos", "_yr", "_loss", "_gain")],
+        F.sum(F.when(known, F.col("_pos"))).cast("double").alias("_p"),
+        F.sum(F.when(known, F.col("_neg"))).cast("double").alias("_q"),
+        F.sum(F.when(known, F.col("_pos") * (F.col("_above") - 0.5 * F.col("_neg")))).alias("_lost"),
+    )
+    return totals.select(
+        F.col(fold).cast("int").alias(fold),
+        model,
+        F.when(~F.col("_bad"), F.col("_loss") / F.col("_n")).alias("log_loss"),
+        F.when(~F.col("_bad"), F.col("_gain") / F.col("_n")).alias("asym_score"),
+        F.when((F.col("_p") > 0) & (F.col("_q") > 0), 1 - F.col("_lost") / (F.col("_p") * F.col("_q"))).alias("auc"),
+        F.when(F.col("_pos") > 0, ((F.col("_n") + 1) / 2 - F.col("_yr") / F.col("_pos")) / F.col("_n")).alias("gini"),
     )
 
 

@@ -28,7 +28,7 @@ from ..operators.ensemble import (
 )
 from ..operators.glm import TrainingSet, fit_link_glm
 from ..operators.repair import fit_repair
-from ..session import new_output_dir
+from ..session import new_output_dir, shared_dir
 from ..sources.files import read_variance_grids, write_predictions, write_variance_grids
 from ..sources.tables import read_table
 from .forecast_scores import FORECASTS, NEW_FORECASTS, forecasts, with_mean_pool
@@ -96,7 +96,9 @@ class Study:
         return out
 
     def scoreboard(self, power=CHOSEN_POWER) -> DataFrame:
-        cv = self.cross_validated(power)
+        shared_dir(self.spark)
+        # Kept, so that ranking and scoring do not pool the forecasts again.
+        cv = self.cross_validated(power).checkpoint(eager=True)
         models = (*self.experts, "p_bar", "p_prob_no_int", "p_hat")
         long = scoring.long_forecasts(cv, models, keep=(self.key, "fold", self.label))
         per_fold = scoring.fold_scores(long, scoring.training_base_rates(self.table, "fold", self.label), label=self.label, key=self.key)

@@ -22,6 +22,8 @@ import numpy as np
 _TINY = 1e-300
 _LOG_HALF = math.log(0.5)
 _GRID = 2**14 + 1
+# Below this probability the rounding of the convolution shows.
+_FAR = 1e-10
 
 
 def _log1mexp(lv: np.ndarray) -> np.ndarray:
@@ -199,10 +201,33 @@ def _inverse_table(k: float, v: float) -> tuple[np.ndarray, np.ndarray]:
     return values, grid[first]
 
 
+@lru_cache(maxsize=512)
+def _tail_table(k: float, v: float) -> tuple[np.ndarray, np.ndarray]:
+    """log G_{k,v}(x) and x, far below the median, for probabilities down to the least double.
+
+    The convolution is summed in log space, over 39 standard deviations of the noise.
+    """
+    s = math.sqrt(v)
+    noise = np.linspace(-39.0, 39.0, 2049)
+    weights = -0.5 * noise**2
+    weights -= np.log(np.exp(weights).sum())
+    values, xs = _inverse_table(k, v)
+    start = float(np.interp(10 * _FAR, values, xs))
+    x = np.linspace(start - (745.0 * k) ** (1.0 / k) - 39.0 * s, start, 1025)
+    terms = ExpPower(k).log_cdf_pair(x[:, None] - s * noise)[0] + weights
+    top = terms.max(axis=1)
+    return top + np.log(np.exp(terms - top[:, None]).sum(axis=1)), x
+
+
 def noisy_quantile(k: float, v: float, p: np.ndarray) -> np.ndarray:
-    """G^-1_{k,v}(p); exact when v = 0, else read from the table and clamped to it."""
+    """G^-1_{k,v}(p); exact when v = 0, else read from a table, in log space far out."""
     p = np.asarray(p, dtype=float)
     if v <= 0:
         return ExpPower(k).quantile(p)
     values, xs = _inverse_table(float(k), float(v))
-    return np.interp(p, values, xs)
+    out = np.interp(p, values, xs)
+    for far, tail, sign in (((p > 0) & (p < _FAR), p, 1), ((p < 1) & (1 - p < _FAR), 1 - p, -1)):
+        if far.any():
+            logs, at = _tail_table(float(k), float(v))
+            out[far] = sign * np.interp(np.log(tail[far]), logs, at)
+    return out

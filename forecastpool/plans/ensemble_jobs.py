@@ -29,7 +29,7 @@ from ..operators.ensemble import (
 from ..operators.glm import TrainingSet, fit_link_glm
 from ..operators.repair import fit_repair
 from ..session import new_output_dir, shared_dir
-from ..sources.files import read_variance_grids, write_predictions, write_variance_grids
+from ..sources.files import lookup_variances, read_variance_grids, write_predictions, write_variance_grids
 from ..sources.tables import read_table
 from .forecast_scores import FORECASTS, NEW_FORECASTS, forecasts, with_mean_pool
 
@@ -80,11 +80,20 @@ class Study:
         step = steps_at(self.full_path(powers), power)[0]
         return fit_ensemble(self.table, self.experts, power, step.v, self.repair, self.label, start=step.coefficients)
 
-    def cross_validated(self, power=CHOSEN_POWER, powers=None) -> DataFrame:
-        """Held-out p_hat (fold variances at ``power``), p_prob_no_int and p_bar per row."""
-        at = steps_at(self.fold_path(powers), power)
-        sets = [TrainingSet(int(q), int(q), tuple(float(x) for x in at[int(q)].v)) for q in self.folds]
-        start = {int(q): at[int(q)].coefficients for q in self.folds}
+    def cross_validated(self, power=CHOSEN_POWER, powers=None, grid_dir: str | None = None) -> DataFrame:
+        """Held-out p_hat (fold variances at ``power``), p_prob_no_int and p_bar per row.
+
+        ``grid_dir`` names a folder of saved variance grids to take the variances from,
+        instead of walking up the powers again.
+        """
+        folds = [int(q) for q in self.folds]
+        if grid_dir:
+            saved = lookup_variances(read_variance_grids(self.spark, grid_dir, self.experts, folds), power, folds)
+            variances, start = {q: [saved[q][e] for e in self.experts] for q in folds}, None
+        else:
+            at = steps_at(self.fold_path(powers), power)
+            variances, start = {q: at[q].v for q in folds}, {q: at[q].coefficients for q in folds}
+        sets = [TrainingSet(q, q, tuple(float(x) for x in variances[q])) for q in folds]
         pool = fit_link_glm(self.table, self.experts, power, sets, self.label, "fold", start=start)
         probit_sets = [TrainingSet(int(q), int(q), tuple(0.0 for _ in self.experts)) for q in self.folds]
         probit = fit_link_glm(self.table, self.experts, 2.0, probit_sets, self.label, "fold", fit_intercept=False)

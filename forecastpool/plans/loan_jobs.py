@@ -13,7 +13,7 @@ from ..functions.text import clean_text
 from ..operators import loans
 from ..operators.features import band, fit_mean_fill
 from ..session import new_output_dir
-from ..sources.files import export_delimited
+from ..sources.files import export_delimited, read_records
 from ..sources.tables import read_table
 
 ACQUISITIONS = "loan_acquisitions"
@@ -53,24 +53,23 @@ def loan_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("loan_identifier", F.col("loan_age").cast("long"), *loans.LATEST_STATUS_COLUMNS)
 
 
-def loan_outcome_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, check, save and export the outcome table; returns the saved table.
+def save_outcome(acq: DataFrame, perf: DataFrame, out: str) -> DataFrame:
+    """Build, check, save and export the outcome table below the folder ``out``.
 
-    Failing cells of both inputs go to a quarantine table; a repeated identifier in the
-    result stops the job; the export is pipe-delimited with a header and NULL markers and
-    never overwrites an earlier one.
+    Failing cells of both inputs go to ``quarantine``; a repeated identifier in the
+    result stops the job; ``export`` is pipe-delimited with a header and NULL markers. A
+    folder that already holds a result is an error. Returns the saved table.
     """
-    acq, perf = _tables(spark, data_dir)
-    out = new_output_dir(spark, "loan-outcome")
     quarantine = loans.cell_errors(acq, loans.ACQUISITION_LAYOUT, ("loan_identifier", "source_file")).select(
         "loan_identifier", F.lit(None).cast("string").alias("monthly_reporting_period"), "source_file", "column_name", "value"
-    ).unionByName(
+    ).withColumn("table", F.lit(ACQUISITIONS)).unionByName(
         loans.cell_errors(perf, loans.PERFORMANCE_LAYOUT, ("loan_identifier", "monthly_reporting_period", "source_file"))
-    ).withColumn("table", F.when(F.col("monthly_reporting_period").isNull(), F.lit(ACQUISITIONS)).otherwise(F.lit(PERFORMANCE)))
+        .withColumn("table", F.lit(PERFORMANCE))
+    )
     quarantine.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
     table_path = os.path.join(out, "outcome")
     loans.outcome_table(acq, perf).write.mode("errorifexists").parquet(table_path)
-    saved = spark.read.parquet(table_path)
+    saved = acq.sparkSession.read.parquet(table_path)
     repeated = saved.groupBy("loan_identifier").count().where(F.col("count") > 1).limit(1).count()
     if repeated:
         raise ValueError("loan_identifier is not unique in the outcome table")
@@ -78,6 +77,18 @@ def loan_outcome_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved
 
 
+def outcome_from_files(spark: SparkSession, acquisition_files: str, performance_files: str, out: str) -> DataFrame:
+    """The outcome table from folders of raw record files, saved below ``out``."""
+    acq = read_records(spark, acquisition_files, loans.ACQUISITION_COLUMNS)
+    perf = read_records(spark, performance_files, [name for name, _ in loans.PERFORMANCE_LAYOUT])
+    return save_outcome(acq, perf, out)
+
+
+def loan_outcome_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome table of the stored records, saved in a new folder with its quarantine and export."""
+    return save_outcome(*_tables(spark, data_dir), new_output_dir(spark, "loan-outcome"))
+
+
 def loan_outcome_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten smallest identifiers of the outcome table (a top-k report)."""
     return outcome(spark, data_dir).select(
@@ -86,22 +97,26 @@ def loan_outcome_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts after each stage of the outcome build, in one job per stage."""
+    """Row and column counts after each stage of the outcome build, from one scan of the history."""
     acq, perf = _tables(spark, data_dir)
-    acq_clean = loans.latest_acquisitions(acq)
-    hist = loans.usable_history(perf)
-    perf_clean = hist.select("loan_identifier", "loan_age").distinct()
-    last = hist.groupBy("loan_identifier").agg(F.max("loan_age").alias("last_loan_age"))
-    latest = loans.latest_records(hist, ("metropolitan_statistical_area", "zero_balance_code"))
-    result = loans.outcome_table(acq, perf)
+    known = loans.latest_acquisitions(acq).select("loan_identifier")
+    months = loans.usable_history(perf, ()).groupBy("loan_identifier", "loan_age").agg(F.count(F.lit(1)).alias("n"))
+    # An age beyond decimal(10,0) is a usable age but has no place in the outcome table.
+    fits = F.max(F.abs("loan_age") < 10**10).alias("fits")
+    per_loan = months.groupBy("loan_identifier").agg(F.count(F.lit(1)).alias("ages"), fits)
+    both = per_loan.join(known.withColumn("known", F.lit(True)), "loan_identifier", "full")
+    n = both.agg(
+        F.count_if("known").alias("acquisitions"), F.coalesce(F.sum("ages"), F.lit(0)).alias("ages"),
+        F.count("ages").alias("loans"), F.count_if(F.col("known") & F.col("fits")).alias("outcome"),
+    ).first()
     stages = [
         ("acquisitions_read", acq.count(), len(acq.columns)),
         ("performance_read", perf.count(), len(perf.columns)),
-        ("acquisitions_clean", acq_clean.count(), len(acq_clean.columns)),
-        ("performance_clean", perf_clean.count(), len(perf.columns) - 1),
-        ("last_ages", last.count(), len(last.columns)),
-        ("latest_records", latest.count(), len(latest.columns)),
-        ("outcome", result.count(), len(result.columns)),
+        ("acquisitions_clean", n["acquisitions"], len(loans.ACQUISITION_COLUMNS)),
+        ("performance_clean", n["ages"], len(perf.columns) - 1),
+        ("last_ages", n["loans"], 2),
+        ("latest_records", n["loans"], 4),
+        ("outcome", n["outcome"], len(loans.ACQUISITION_COLUMNS) + 3),
     ]
     return spark.createDataFrame(stages, "stage string, rows bigint, columns int")
 
@@ -258,8 +273,10 @@ def zero_balance_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame
 
 def loan_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default label and twenty predictors, one row per loan of the outcome table."""
-    df = outcome(spark, data_dir)
-    df = df.withColumns({c: F.col(c).cast("double") for c in MEAN_FILLED})
+    # Saved, since the means need the whole table before any row can be filled.
+    path = new_output_dir(spark, "outcome")
+    outcome(spark, data_dir).write.parquet(path)
+    df = spark.read.parquet(path).withColumns({c: F.col(c).cast("double") for c in MEAN_FILLED})
     fill = fit_mean_fill(df, MEAN_FILLED)
     df = fill.transform(df)
     start, end = parse_month(F.col("origination_date")), parse_month(F.col("first_payment_date"))

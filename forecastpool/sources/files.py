@@ -20,8 +20,21 @@ def export_delimited(df: DataFrame, path: str, sep: str = "|", null_token: str =
     df.write.mode("errorifexists").csv(path, sep=sep, header=True, nullValue=null_token, emptyValue="")
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "|", null_token: str = "NULL") -> DataFrame:
-    return spark.read.csv(path, sep=sep, header=True, nullValue=null_token, schema=schema)
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "|", missing: Sequence[str] = ("NULL", "")) -> DataFrame:
+    """A headed file; each of the ``missing`` tokens is read as NULL in every column."""
+    df = spark.read.csv(path, sep=sep, header=True, schema=schema, nullValue=missing[0])
+    text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return df.withColumns({c: F.when(~F.col(c).isin(*missing), F.col(c)) for c in text})
+
+
+def read_records(spark: SparkSession, path: str, columns: Sequence[str], sep: str = "|") -> DataFrame:
+    """Headerless files of one layout below ``path``, every value as text, with ``source_file``.
+
+    Lines with too few fields end in NULLs. Quotes have no meaning in these files.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    df = spark.read.csv(path, sep=sep, schema=schema, quote="", recursiveFileLookup=True)
+    return df.select("*", F.col("_metadata.file_path").alias("source_file"))
 
 
 def write_predictions(df: DataFrame, path: str, id_col: str, p_col: str) -> None:
@@ -49,9 +62,9 @@ def read_variance_grids(spark: SparkSession, out_dir: str, experts: Sequence[str
     return result
 
 
-def lookup_variances(grid: DataFrame, power: float, fold: int) -> dict[str, float]:
-    """Each expert's variance for one power and fold; a power off the grid is an error."""
-    rows = grid.where(F.abs(F.col("power") - F.lit(power)) < 1e-9).select("expert", f"fold_{fold}").collect()
+def lookup_variances(grid: DataFrame, power: float, folds: Sequence[int]) -> dict[int, dict[str, float]]:
+    """Per fold, each expert's variance at one power; a power off the grid is an error."""
+    rows = grid.where(F.abs(F.col("power") - F.lit(power)) < 1e-9).collect()
     if not rows:
         raise ValueError(f"power {power} is not on the variance grid")
-    return {r["expert"]: r[f"fold_{fold}"] for r in rows}
+    return {q: {r["expert"]: r[f"fold_{q}"] for r in rows} for q in folds}

@@ -73,3 +73,11 @@ def test_normal_quantile_column(spark):
     got = [r[0] for r in df.select(normal_quantile(F.col("p"))).collect()]
     assert got[: len(ps)] == pytest.approx([nd.inv_cdf(p) for p in ps], rel=1e-13, abs=1e-13)
     assert got[len(ps):] == [None, None, None]
+
+
+def test_noisy_quantiles_go_on_beyond_the_table():
+    # For power 2 the sum of both laws is a normal law, whose quantiles are known.
+    p = np.array([1e-300, 1e-100, 1e-30, 1e-12, 1e-9])
+    assert noisy_quantile(2.0, 0.21, p) == pytest.approx(1.1 * ExpPower(2.0).quantile(p), rel=1e-4)
+    far = noisy_quantile(4.25, 0.05, np.array([1e-200, 1e-50, 1e-18, 0.9999e-10, 1.0001e-10, 1e-5]))
+    assert np.all(np.diff(far) > 0) and far[4] - far[3] < 1e-4

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck
@@ -12,6 +13,8 @@ from forecastpool.functions.dates import parse_month
 from forecastpool.operators import loans
 from forecastpool.operators.features import band
 from forecastpool.plans import loan_jobs as lj
+from forecastpool.session import new_output_dir
+from forecastpool.sources.files import read_delimited
 
 ORACLE = {
     name: getattr(lj, name.upper() + "_SQL")
@@ -86,9 +89,26 @@ def test_decimal_cells_checked_against_type(spark):
     assert got == [("1", "borrower_credit_score"), ("2", "original_loan_term"), ("3", "original_interest_rate")]
 
 
-def test_outcome_export_refuses_overwrite(spark, small_dir):
-    saved = lj.loan_outcome_table(spark, small_dir)
-    assert saved.count() == saved.select("loan_identifier").distinct().count()
+def test_outcome_from_raw_files(spark, odd_dir):
+    acq, perf = lj._tables(spark, odd_dir)
+    root = new_output_dir(spark, "raw")
+    for name, df, layout in (("acq", acq, loans.ACQUISITION_LAYOUT), ("perf", perf, loans.PERFORMANCE_LAYOUT)):
+        # One folder per source file, whose names sort as the stored names do.
+        named = df.withColumn("file", F.regexp_replace(F.coalesce("source_file", F.lit("")), "/", "_"))
+        named.select("file", *[n for n, _ in layout]).write.partitionBy("file").csv(f"{root}/{name}", sep="|", quote="", emptyValue="")
+    out = new_output_dir(spark, "from-raw")
+    got = lj.outcome_from_files(spark, f"{root}/acq", f"{root}/perf", out)
+    want = lj.outcome(spark, odd_dir)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    with pytest.raises(AnalysisException):
+        lj.outcome_from_files(spark, f"{root}/acq", f"{root}/perf", out)
+
+
+def test_headed_file_with_two_missing_tokens(spark):
+    path = new_output_dir(spark, "headed")
+    spark.createDataFrame([("a|b|c",), ("1|NULL|x",), ("||NULL",), ("3|2.5|",)], "value string").coalesce(1).write.text(path)
+    got = read_delimited(spark, path, "a int, b double, c string").collect()
+    assert [tuple(r) for r in got] == [(1, None, "x"), (None, None, None), (3, 2.5, None)]
 
 
 def test_stage_counts_are_consistent(spark, small_dir):

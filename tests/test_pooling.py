@@ -18,6 +18,7 @@ from forecastpool.operators.repair import fit_repair
 from forecastpool.plans import ensemble_jobs as ej
 from forecastpool.plans.forecast_scores import forecasts
 from forecastpool.session import new_output_dir
+from forecastpool.sources.files import write_variance_grids
 
 EXPERTS = ["rlr", "rf", "xgb"]
 
@@ -110,6 +111,38 @@ def test_model_round_trip_and_batch_independence(spark, table, mid_dir):
     assert all(0 < v < 1 for v in whole.values())
 
 
+def test_saved_grid_gives_the_same_forecasts(spark, small_dir):
+    study = ej.Study(spark, small_dir, fold_powers=[2.0, 3.0])
+    rows = spark.createDataFrame(ej._fold_path_rows(study), ej.FOLD_PATH_SCHEMA)
+    grid_dir = new_output_dir(spark, "grids-test")
+    write_variance_grids(rows, grid_dir, EXPERTS, [int(q) for q in study.folds])
+    walked = {r["row_id"]: r["p_hat"] for r in study.cross_validated(3.0).collect()}
+    reused = {r["row_id"]: r["p_hat"] for r in study.cross_validated(3.0, grid_dir=grid_dir).collect()}
+    assert reused == pytest.approx(walked, abs=1e-7)
+    with pytest.raises(ValueError, match="not on the variance grid"):
+        study.cross_validated(3.1, grid_dir=grid_dir)
+
+
+def test_scoreboard_matches_scores_worked_out_by_row(spark, small_dir):
+    study = ej.Study(spark, small_dir, fold_powers=[2.0, 3.0])
+    board = {(r["fold"], r["model"]): r for r in study.scoreboard(3.0).collect()}
+    rows = study.cross_validated(3.0).toPandas()
+    for q in sorted(rows["fold"].unique())[:3]:
+        own, rest = rows[rows["fold"] == q], rows[rows["fold"] != q]
+        y, c = own["y"].to_numpy(), rest["y"].mean()
+        for model in ("p_hat", "p_bar", "rf"):
+            p = own[model].to_numpy()
+            got = board[int(q), model]
+            right = np.where(y == 1, p, 1 - p)
+            gain = np.log(right / np.where(y == 1, c, 1 - c)) / np.where(p <= c, -np.log(1 - c), -np.log(c))
+            wins = (p[y == 1][:, None] > p[y == 0]) + 0.5 * (p[y == 1][:, None] == p[y == 0])
+            rank = np.empty(len(own))
+            rank[np.lexsort((own["row_id"], -p))] = np.arange(1, len(own) + 1)
+            index = ((len(own) + 1) / 2 - (y * rank).sum() / y.sum()) / len(own)
+            want = (-np.log(right).mean(), gain.mean(), wins.mean(), index)
+            assert (got["log_loss"], got["asym_score"], got["auc"], got["gini"]) == pytest.approx(want, abs=1e-7)
+
+
 def test_cross_validation_covers_every_row(spark, small_dir):
     cv = ej.ensemble_cross_validation(spark, small_dir)
     total = spark.read.parquet(os.path.join(small_dir, "expert_forecasts.parquet")).count()

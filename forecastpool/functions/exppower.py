@@ -216,7 +216,9 @@ def _tail_table(k: float, v: float) -> tuple[np.ndarray, np.ndarray]:
     x = np.linspace(start - (745.0 * k) ** (1.0 / k) - 39.0 * s, start, 1025)
     terms = ExpPower(k).log_cdf_pair(x[:, None] - s * noise)[0] + weights
     top = terms.max(axis=1)
-    return top + np.log(np.exp(terms - top[:, None]).sum(axis=1)), x
+    logs = top + np.log(np.exp(terms - top[:, None]).sum(axis=1))
+    # Shifted by the interpolation error, so that both tables meet and quantiles never fall.
+    return logs, x + np.interp(_FAR, values, xs) - np.interp(math.log(_FAR), logs, x)
 
 
 def noisy_quantile(k: float, v: float, p: np.ndarray) -> np.ndarray:

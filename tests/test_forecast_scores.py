@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 from forecastpool.operators import scoring
 from forecastpool.operators.repair import fit_repair
 from forecastpool.plans import forecast_scores as fs

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 from forecastpool.functions.dates import parse_month
 from forecastpool.operators import loans
 from forecastpool.operators.features import band

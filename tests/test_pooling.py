@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from forecastpool.functions.exppower import ExpPower
 from forecastpool.functions.probit import normal_quantile
-from forecastpool.operators.ensemble import EnsembleModel, fit_ensemble, power_grid, prepared, term_variances, variance_path
+from forecastpool.operators.ensemble import (
+    EnsembleModel,
+    fit_ensemble,
+    power_grid,
+    predict_column,
+    prepared,
+    steps_at,
+    term_variances,
+    variance_path,
+)
 from forecastpool.operators.glm import TrainingSet, fit_link_glm, information_matrix
 from forecastpool.operators.repair import fit_repair
 from forecastpool.plans import ensemble_jobs as ej
@@ -116,7 +125,10 @@ def test_saved_grid_gives_the_same_forecasts(spark, small_dir):
     rows = spark.createDataFrame(ej._fold_path_rows(study), ej.FOLD_PATH_SCHEMA)
     grid_dir = new_output_dir(spark, "grids-test")
     write_variance_grids(rows, grid_dir, EXPERTS, [int(q) for q in study.folds])
-    walked = {r["row_id"]: r["p_hat"] for r in study.cross_validated(3.0).collect()}
+    at = steps_at(study.fold_path(), 3.0)
+    fits = fit_link_glm(study.table, EXPERTS, 3.0, [TrainingSet(q, q, tuple(map(float, at[q].v))) for q in at])
+    column = predict_column(EXPERTS, 3.0, {q: (f.coefficients, f.variances) for q, f in fits.items()}, fold="fold")
+    walked = {r["row_id"]: r["p"] for r in study.table.select("row_id", column.alias("p")).collect()}
     reused = {r["row_id"]: r["p_hat"] for r in study.cross_validated(3.0, grid_dir=grid_dir).collect()}
     assert reused == pytest.approx(walked, abs=1e-7)
     with pytest.raises(ValueError, match="not on the variance grid"):

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 from forecastpool.functions.dates import week_block
 from forecastpool.operators import purchases as pu
 from forecastpool.operators.folds import assign_folds

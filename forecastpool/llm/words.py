@@ -117,9 +117,7 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         rolled += words.hashes[k : k + total]
     whole = np.ones(len(words.hashes) + size, dtype=bool)
     for back in range(1, size):
-        whole[np.maximum(words.bounds[1:] - back, 0)] = False
-    short = np.flatnonzero(words.counts < size)
-    for i in short:
-        whole[words.bounds[i] : words.bounds[i + 1]] = False
+        late = words.bounds[1:] - back
+        whole[late[late >= words.bounds[:-1]]] = False
     at = np.flatnonzero(whole[:total])
     return mix(rolled[at]), at

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from forecastpool.llm.boilerplate import remove_boilerplate
 from forecastpool.llm.components import connected_components
 from forecastpool.llm.copies import near_copies
 from forecastpool.llm.passages import remove_repeated_passages
+from forecastpool.llm.words import as_bytes, window_hashes, words_of
 
 
 def shingles(text):
@@ -47,6 +49,18 @@ def test_near_copies_match_brute_force(texts, prose):
     assert got == expected_groups(rows)
 
 
+@pytest.mark.parametrize("empty", [None, "", " \n"])
+def test_a_first_text_without_words_takes_nothing_from_the_next(texts, prose, empty):
+    rows = [(1, empty), (2, prose(0, 5)), (3, prose(0, 5)), (4, f"{prose(50, 13)} end"), (5, f"{prose(50, 13)} other")]
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(texts(rows).coalesce(1)).collect()}
+    assert got == expected_groups(rows)
+    rows = [rows[0], *rows[3:]]
+    cut = remove_repeated_passages(texts(rows).coalesce(1)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in cut} == brute_passages(rows)
+    words = words_of(as_bytes(pa.array([empty, prose(0, 6), "two words", None, prose(9, 5)])))
+    assert window_hashes(words, 5)[1].tolist() == [0, 1, 8]
+
+
 def test_near_copies_of_nothing_and_of_repeated_rows(texts, prose):
     assert near_copies(texts([])).count() == 0
     got = near_copies(texts([(1, prose(0, 30)), (1, prose(0, 30)), (None, prose(0, 30))])).collect()

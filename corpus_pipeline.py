@@ -11,15 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecastpool.llm import boilerplate, contamination, copies, pieces, quality
+from forecastpool.llm import boilerplate, contamination, copies, pieces, quality, toxicity
 from forecastpool.llm.saved import saved
 from forecastpool.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules for prose."""
+    terms = toxicity.learn_terms(docs, read_table(spark, data_dir, "labels"))
     # Saved first: a filter on the ledger would otherwise evaluate every measurement again.
-    return saved(quality.ledger(docs), "ledger").where(quality.passes("prose")).select(docs.columns)
+    return saved(quality.ledger(docs, terms=terms), "ledger").where(quality.passes("prose")).select(docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

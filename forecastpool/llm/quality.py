@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .text import SPACES, lines, space_words, trimmed
+from .toxicity import NO_TERMS, ToxicTerms, learn_terms, toxicity
 
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
 
-# Insults that mark abusive texts when several occur.
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-
 # Each rule's name and the condition under which a document fails it; a rule's bit is its place.
+# The limit of toxicity comes with the terms that it is measured by.
 RULES = (
     ("few_words", "n_words < 20"),
     ("repeated_words", "100 * n_repeat_words > 30 * n_words"),
@@ -27,13 +26,13 @@ RULES = (
     ("repeated_lines", "2 * n_dup_lines > n_lines"),
     ("short_words", "word_chars < 2 * n_words"),
     ("long_words", "word_chars > 20 * n_words"),
-    ("insults", "n_insults >= 2"),
+    ("toxic", "toxicity >= toxic_limit"),
 )
 
 # Rules that reject a document, by version of the policy.
 POLICIES = {
     "base": ("few_words", "repeated_words"),
-    "prose": ("few_words", "repeated_words", "symbols", "repeated_lines", "short_words", "long_words", "insults"),
+    "prose": ("few_words", "repeated_words", "symbols", "repeated_lines", "short_words", "long_words", "toxic"),
 }
 
 
@@ -42,12 +41,12 @@ def mask(rules: tuple[str, ...]) -> int:
     return sum(1 << names.index(r) for r in rules)
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with its measurements, all bigint; a missing text measures 0 everywhere.
+def measured(docs: DataFrame, text: str = "text", terms: ToxicTerms = NO_TERMS) -> DataFrame:
+    """``docs`` with its measurements, bigint but for toxicity; a missing text measures 0 everywhere.
 
     n_words; word_chars, the characters in words; n_symbols; n_lines, the lines with a word;
-    n_dup_lines, those equal to an earlier one; n_insults, the words of ``INSULTS``; n_repeat_words, the words inside windows of
-    eight words that occur more than once in the text.
+    n_dup_lines, those equal to an earlier one; n_repeat_words, the words inside windows of
+    eight words that occur more than once in the text; toxicity, the weight of ``terms`` per word.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     size = lambda c: F.size(c).cast("long")
@@ -55,11 +54,11 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "_words": space_words(F.col(text)),
         "_lines": F.filter(lines(F.col(text)), lambda x: trimmed(x) != ""),
         "word_chars": F.length(F.translate(whole, SPACES, "")).cast("long"),
-        "n_insults": F.regexp_count(whole, F.lit(rf"(?i)\b(?:{'|'.join(INSULTS)})\b")).cast("long"),
         "n_symbols": (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("long"),
     })
     base = base.withColumns({
         "n_words": size("_words"),
+        "toxicity": toxicity(F.col(text), F.size("_words"), terms),
         "n_lines": size("_lines"),
         "n_dup_lines": size("_lines") - size(F.array_distinct("_lines")),
         "_windows": F.when(
@@ -81,13 +80,14 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     return base.drop("_words", "_lines", "_windows", "_sorted", "_starts")
 
 
-def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
+def ledger(docs: DataFrame, text: str = "text", terms: ToxicTerms = NO_TERMS) -> DataFrame:
     """``docs`` with measurements and ``failures``, one bit for each rule of ``RULES`` that the row fails."""
-    bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, (_, rule) in enumerate(RULES)]
+    rules = [(name, rule.replace("toxic_limit", f"double('{terms.limit!r}')")) for name, rule in RULES]
+    bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, (_, rule) in enumerate(rules)]
     total = bits[0]
     for b in bits[1:]:
         total = total.bitwiseOR(b)
-    return measured(docs, text).withColumn("failures", total.cast("long"))
+    return measured(docs, text, terms).withColumn("failures", total.cast("long"))
 
 
 def passes(policy: str) -> F.Column:
@@ -108,8 +108,9 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict for every document."""
-    entries = ledger(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    entries = ledger(docs, terms=learn_terms(docs, read_table(spark, data_dir, "labels")))
     return entries.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~passes("base")).alias("base_failed"), passes("prose").alias("kept"), "failures",
+        (~passes("base")).alias("base_failed"), passes("prose").alias("kept"), "failures", "toxicity",
     )

@@ -17,6 +17,7 @@ from forecastpool.llm.contamination import find_passages
 from forecastpool.llm.pieces import MODEL_NAME, encode_documents
 from forecastpool.llm.quality import ablation, ledger, mask
 from forecastpool.llm.secrets import scan_for_secrets, train_filter, findings
+from forecastpool.llm.toxicity import NO_TERMS, distinct_terms, learn_terms
 from forecastpool.llm.urls import RULES, judge_pages
 from forecastpool.sources.tables import read_table
 
@@ -67,6 +68,19 @@ def test_quality_ledger(texts, prose):
     assert ledger(texts([])).count() == 0
 
 
+def test_toxic_terms_are_learned_in_every_language_and_counted_per_word(spark, texts, prose):
+    # Made up: labelled texts that insult in two languages, and plain ones.
+    insults = ("you idiot and moron", "du blödmann und trottel")
+    rows = [(k, f"{prose(30 * k, 30)} {insults[k // 2 % 2] if k % 2 else 'you and du und'}") for k in range(160)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(160)] + [(999, None)], "doc_id long, toxic int")
+    terms = learn_terms(texts(rows), labels)
+    new = [(1, f"{prose(7000, 30)} idiots, morons"), (2, f"{prose(7000, 30)} Trotteln, blödmann!"), (3, f"idiot {prose(0, 5000)} idiot"), (4, prose(7000, 30)), (5, None)]
+    failed = {r.doc_id: r.failures & mask(("toxic",)) > 0 for r in ledger(texts(new), terms=terms).collect()}
+    assert failed == {1: True, 2: True, 3: False, 4: False, 5: False}
+    assert learn_terms(texts(rows), labels.where("toxic = 0")) == NO_TERMS
+    assert distinct_terms([("path", 5, 40), ("pathetic", 5, 39), ("mean", 3, 30), ("meanly", 3, 9)]) == {"pathetic": 5, "mean": 3}
+
+
 def test_benchmark_passages(spark, texts, prose):
     items = spark.createDataFrame([("a", prose(0, 30)), ("b", "Tiny Item"), ("c", None), (None, prose(50, 20)), ("d", "...")], "item_id string, text string")
     rows = [(1, f"x {prose(5, 15).upper()}, y"), (2, f"{prose(5, 12)}"), (3, "the tiny-item!"), (4, None), (5, ""), (6, f"{prose(0, 30)} " * 3), (7, prose(6000, 3000)), (8, prose(0, 30).replace(" ", " , ", 1))]

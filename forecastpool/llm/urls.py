@@ -37,17 +37,40 @@ def plain(url: Column) -> Column:
     return F.concat(F.lit("//"), name, F.regexp_replace(path(url), r"(/index)?(\.html?|/)$", ""))
 
 
+def without_dots(way: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments resolved."""
+    way = F.regexp_replace(way, r"/\.\.?$", "$0/")
+    step = lambda done, s: F.when(s == ".", done).when(s == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(s)))
+    return F.when(way.rlike(r"/\.\.?/"), F.array_join(F.aggregate(F.split(way, "/"), F.array().cast("array<string>"), step), "/")).otherwise(way)
+
+
+def resolved(target: Column, page: Column) -> Column:
+    """The full address of a link on a page; null for other schemes, such as ``mailto:``."""
+    site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    way, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path(page), r"(?s)^.*/", 0), F.lit("")), F.lit("/"))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (target == ""), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("/"), F.concat(site, without_dots(way), rest))
+        .when(way == "", F.concat(site, path(page), rest))
+        .otherwise(F.concat(site, without_dots(F.concat(folder, way)), rest))
+    )
+
+
 def link(html: Column, tag: str, attribute: str, value: str) -> Column:
-    """The address in the first tag of a kind, or null if the page has none."""
-    found = F.regexp_extract(html, rf"(?is)<{tag}\b(?=[^>]*\b{attribute}\s*=\s*[\"']?{value}\b)[^>]*?(?:\bhref\s*=\s*[\"']?|\burl\s*=\s*[\"']?)([^\"'\s>]+)", 1)
-    return F.when(found.contains("://"), found)
+    """The address in the first tag of a kind as it is written, or empty if the page has none."""
+    return F.regexp_extract(html, rf"(?is)<{tag}\b(?=[^>]*\b{attribute}\s*=\s*[\"']?{value}\b)[^>]*?(?:\bhref\s*=\s*[\"']?|\burl\s*=\s*[\"']?)([^\"'\s>]+)", 1)
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
     """``a`` and ``b`` for every redirect, canonical link and spelling that makes two addresses one."""
     pages = pages.where(F.col("url").contains("://"))
-    target = F.explode(F.array_compact(F.array(link(F.col("html"), "link", "rel", "canonical"), link(F.col("html"), "meta", "http-equiv", "refresh"))))
-    named = pages.select(F.col("url").alias("a"), target.alias("b"))
+    written = (link(F.col("html"), "link", "rel", "canonical"), link(F.col("html"), "meta", "http-equiv", "refresh"))
+    # Most pages have neither link; only those that do are resolved.
+    linked = pages.select("url", F.explode(F.array(*written)).alias("written")).where("written <> ''")
+    named = linked.select(F.col("url").alias("a"), resolved(F.col("written"), F.col("url")).alias("b")).where("b is not null")
     spelled = pages.select(F.col("url").alias("a")).union(named.select("b"))
     return named.union(spelled.select("a", plain(F.col("a")).alias("b"))).distinct()
 

@@ -142,3 +142,12 @@ def test_secret_filter_learns_from_context(spark, texts):
     judged = scan_for_secrets(texts(rows).where("doc_id >= 200"), train_filter(found.where("doc_id < 200"))).collect()
     assert len(judged) == 200 and sum(r.is_secret == (r.doc_id % 2 == 1) for r in judged) >= 190
     assert findings(texts([(1, None), (2, ""), (3, "short words only")])).count() == 0
+
+
+def test_every_candidate_of_a_word_is_found_with_its_own_context(texts):
+    # Made up: strings in the place of a commit and of credentials.
+    a, b = "0123456789abcdef" * 2, "Zx9" * 8
+    rows = [(1, f'{{"commit":"{a}","token":"{b}"}}'), (2, f"https://a-very-long-host-name.example.org/?token={b}"), (3, f'{{"aws_secret_access_key":"{b}=="}}')]
+    got = {(r.doc_id, r.candidate): (r.part, r.before) for r in findings(texts(rows)).collect()}
+    assert got[1, a] == (0, ' {"commit":"') and got[1, b] == (1, '","token":"')
+    assert got[2, b][1].endswith("?token=") and got[3, f"{b}=="] == (1, 'aws_secret_access_key":"')

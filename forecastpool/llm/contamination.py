@@ -37,16 +37,33 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def rare_places(items: DataFrame, docs: DataFrame) -> DataFrame:
-    """The places in every item of the ``RAREST`` words of each of its windows, by their count in ``docs``."""
+    """The places in every item of the ``RAREST`` words of each of its windows, by their count in ``docs``.
+
+    Words that no document has are passed over, as a near copy may have changed them. ``whole``
+    tells whether a place belongs to a window without such words, which alone can occur exactly.
+    """
     words = saved(items.select("item_id", "n", "size", F.posexplode("words").alias("place", "term")), "test-words")
     counts = postings(docs, words.select("term").distinct()).groupBy("term").agg(F.count("*").alias("often"))
     counted = words.join(counts, "term").withColumn("start", F.explode(F.sequence(
         F.greatest(F.lit(0), F.col("place") - F.col("size") + 1), F.least(F.col("place"), F.col("n") - F.col("size")))))
     order = W.partitionBy("item_id", "start").orderBy("often", "place")
-    # A window that has a word no document has cannot occur.
     whole = F.count("*").over(W.partitionBy("item_id", "start")) == F.col("size")
-    ranked = counted.withColumns({"rank": F.row_number().over(order), "whole": whole}).where("whole").where(F.col("rank") <= RAREST)
-    return ranked.select("item_id", "place", "term", "size").distinct()
+    ranked = counted.withColumns({"rank": F.row_number().over(order), "whole": whole}).where(F.col("rank") <= RAREST)
+    return ranked.groupBy("item_id", "place", "term", "size").agg(F.bool_or("whole").alias("whole"))
+
+
+def near_hits(shifted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``item_id`` where enough rare words would begin an item within ``NEAR_WORDS`` of each other.
+
+    Cells are twice that wide and overlap by half, so that some cell holds all of any such words.
+    """
+    half = F.floor(F.col("begin") / NEAR_WORDS)
+    cells = shifted.select("doc_id", "item_id", "place", "size", "begin", F.explode(F.array(half, half + 1)).alias("cell"))
+    groups = cells.groupBy("doc_id", "item_id", "cell").agg(F.collect_set(F.struct("begin", "place")).alias("all"), F.least(F.lit(RAREST), F.first("size")).alias("least"))
+    groups = groups.where(F.size("all") >= F.col("least"))
+    close = lambda a: F.filter("all", lambda b: (b["begin"] >= a["begin"]) & (b["begin"] <= a["begin"] + NEAR_WORDS))
+    enough = F.exists("all", lambda a: F.size(F.array_distinct(F.transform(close(a), lambda b: b["place"]))) >= F.col("least"))
+    return groups.where(enough).select("doc_id", "item_id")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -65,11 +82,10 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     kept = saved(kept.where("n > 0").withColumn("size", F.least("n", F.lit(size))), "items")
     places = saved(rare_places(kept.drop("item_id").withColumnRenamed("key", "item_id"), docs), "rare-places")
     index = saved(postings(docs, places.select("term").distinct()), "postings")
-    shifted = index.join(places, "term").select("doc_id", "item_id", "place", "size", (F.col("at") - F.col("place")).alias("begin"))
+    shifted = index.join(places, "term").select("doc_id", "item_id", "place", "size", "whole", (F.col("at") - F.col("place")).alias("begin"))
     enough = lambda c: c >= F.least(F.lit(RAREST), F.first("size"))
-    exact = shifted.groupBy("doc_id", "item_id", "begin").agg(F.count("*").alias("c"), enough(F.count("*")).alias("ok")).where("ok")
-    near = shifted.groupBy("doc_id", "item_id", F.floor(F.col("begin") / NEAR_WORDS)).agg(enough(F.count_distinct("place")).alias("ok")).where("ok")
-    near = near.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id.item_id")).alias("near_items")).withColumnRenamed("doc_id", "_near")
+    exact = shifted.where("whole").groupBy("doc_id", "item_id", "begin").agg(F.count("*").alias("c"), enough(F.count("*")).alias("ok")).where("ok")
+    near = near_hits(shifted).groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id.item_id")).alias("near_items")).withColumnRenamed("doc_id", "_near")
     tried = exact.join(kept.withColumnRenamed("item_id", "name"), exact["item_id"] == kept["key"])
     tried = tried.groupBy("doc_id").agg(F.collect_list(F.struct("name", "begin", "words", "n", "size")).alias("_tried")).withColumnRenamed("doc_id", "_doc")
     tried = tried.join(near, F.col("_doc") == F.col("_near"), "full").select(F.coalesce("_doc", "_near").alias("_doc"), "_tried", "near_items")

@@ -91,6 +91,16 @@ def test_benchmark_passages(spark, texts, prose):
     assert "a" in got[9].near_items and find_passages(texts([]), items).count() == 0
 
 
+def test_near_passages_are_found_by_distance(spark, texts, prose):
+    words = prose(0, 13).split()
+    items = spark.createDataFrame([("a", " ".join(words)), ("b", " ".join([*prose(500, 6).split(), "unheard", *prose(507, 6).split()]))], "item_id string, text string")
+    # One more word in the middle, after any number of words; then a changed word that no document has.
+    rows = [(k, " ".join(["x"] * k + words[:1] + ["extra"] + words[1:])) for k in range(17)]
+    rows += [(50, prose(500, 13)), (60, " ".join(words[:2] + ["x"] * 30 + words[2:4]))]
+    got = {r.doc_id: r.near_items for r in find_passages(texts(rows), items).collect()}
+    assert got == {**{k: ["a"] for k in range(17)}, 50: ["b"], 60: []}
+
+
 def test_aliases_inherit_verdicts_and_allow_goes_first(spark):
     to = lambda u: f'<html><link rel="canonical" href="{u}"></html>'
     pages = [

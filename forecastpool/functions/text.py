@@ -11,7 +11,10 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 
 def stripped(col: Column) -> Column:
     """Text without white space at its ends: spaces, tabs and line ends."""
-    return F.btrim(col, F.lit(WHITE_SPACE))
+    spaced = F.trim(col)
+    # Spaces are trimmed much faster than a list of characters, which few values need.
+    others = (spaced < F.lit("!")) | (F.right(spaced, F.lit(1)) < F.lit("!"))
+    return F.when(others, F.btrim(spaced, F.lit(WHITE_SPACE))).otherwise(spaced)
 
 
 def clean_text(col: str | Column, null_words: tuple[str, ...] = ()) -> Column:
@@ -21,8 +24,3 @@ def clean_text(col: str | Column, null_words: tuple[str, ...] = ()) -> Column:
     for word in null_words:
         missing = missing | (c == F.lit(word))
     return F.when(missing, F.lit(None).cast("string")).otherwise(c)
-
-
-def as_level(col: Column, missing_label: str = "NA") -> Column:
-    """A category level: text of the value, with missing as its own level."""
-    return F.coalesce(col.cast("string"), F.lit(missing_label))

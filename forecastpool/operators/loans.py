@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import MONTH_FIRST_YEAR, MONTH_YEAR, parse_reporting_month
 from ..functions.numbers import fits_decimal, to_decimal, to_integer
-from ..functions.text import clean_text
+from ..functions.text import clean_text, stripped
 
 # Declared layout of an acquisition record, in file order: ("text",), ("month",) for
 # MM/yyyy text, or (precision, scale) for a decimal.
@@ -87,11 +87,14 @@ LATEST_STATUS_COLUMNS = (
     "metropolitan_statistical_area",
     "zero_balance_code",
 )
+# How records of the same loan, age and source file are ordered after their month as a date; its text only
+# tells unreadable months apart.
+TIE_ORDER = (*LATEST_STATUS_COLUMNS[1:], LATEST_STATUS_COLUMNS[0])
 
 
 def _failure(col: Column, kind) -> Column:
     """True when a non-empty cell does not fit its declared kind; NULL/empty never fail."""
-    c = F.trim(col)
+    c = stripped(col)
     present = col.isNotNull() & (c != F.lit(""))
     if kind == "month":
         return present & ~c.rlike(MONTH_YEAR)
@@ -101,26 +104,22 @@ def _failure(col: Column, kind) -> Column:
     return present & ~F.coalesce(fits_decimal(col, precision, scale), F.lit(False))
 
 
-def cell_errors(df: DataFrame, layout, keys: tuple[str, ...], checked_kinds=("month", "period", "decimal")) -> DataFrame:
+def failed_cells(layout) -> Column:
+    """The cells of a row that fail their declared type, as an array of ``column_name`` and ``value``."""
+    checks = [
+        F.when(_failure(F.col(name), kind), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")))
+        for name, kind in layout if kind != "text"
+    ]
+    return F.array_compact(F.array(*checks))
+
+
+def cell_errors(df: DataFrame, layout, keys: tuple[str, ...]) -> DataFrame:
     """One row per distinct (keys..., column_name, value) whose cell fails its declared type.
 
     All checks of a row are evaluated in one projection and only failures are exploded,
     so the table is read once and shuffled only for the final distinct.
     """
-    checks = []
-    for name, kind in layout:
-        kind_name = "decimal" if isinstance(kind, tuple) else kind
-        if kind_name not in checked_kinds:
-            continue
-        checks.append(
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), _failure(F.col(name), kind).alias("failed"))
-        )
-    failed = F.filter(F.array(*checks), lambda s: s["failed"])
-    return (
-        df.select(*keys, F.explode(failed).alias("cell"))
-        .select(*keys, F.col("cell.column_name").alias("column_name"), F.col("cell.value").alias("value"))
-        .distinct()
-    )
+    return df.select(*keys, F.inline(failed_cells(layout))).distinct()
 
 
 def typed(df: DataFrame, layout, keep_dates_as_text: bool = True) -> DataFrame:
@@ -131,8 +130,9 @@ def typed(df: DataFrame, layout, keep_dates_as_text: bool = True) -> DataFrame:
             cols.append(to_decimal(F.col(name), *kind).alias(name))
         else:
             cols.append(clean_text(name).alias(name))
-    extra = [c for c in df.columns if c not in {n for n, _ in layout}]
-    return df.select(*cols, *[clean_text(c).alias(c) for c in extra])
+    own = {name for name, _ in layout}
+    extra = [clean_text(f.name).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name) for f in df.schema if f.name not in own]
+    return df.select(*cols, *extra)
 
 
 def latest_acquisitions(acquisitions: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def latest_records(history: DataFrame, columns: tuple[str, ...] = LATEST_STATUS_
     as they are, NULL included.
     """
     month = parse_reporting_month(F.col("monthly_reporting_period")).alias("_month")
-    best = F.max(F.struct("loan_age", "source_file", month, *LATEST_STATUS_COLUMNS)).alias("best")
+    best = F.max(F.struct("loan_age", "source_file", month, *TIE_ORDER)).alias("best")
     return history.groupBy("loan_identifier").agg(best).select(
         "loan_identifier", F.col("best.loan_age").alias("loan_age"), *[F.col(f"best.{c}").alias(c) for c in columns]
     )
@@ -198,7 +198,7 @@ def outcome_table(acquisitions: DataFrame, performance: DataFrame) -> DataFrame:
 
 def default_flag(zero_balance_code: Column) -> Column:
     """1 when the final status code, read as an integer, is 3 or 9 (so 03 and 09 count)."""
-    code = F.trim(zero_balance_code).try_cast("int")
+    code = stripped(zero_balance_code).try_cast("int")
     return F.when(code.isin(3, 9), 1).otherwise(0).cast("int")
 
 

@@ -4,6 +4,7 @@ with the load checks (quarantine, duplicate keys, stage counts) and column profi
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_month, parse_reporting_month
 from ..functions.text import clean_text
 from ..operators import loans
+from ..operators.design import DesignSpec, design_columns
 from ..operators.features import band, fit_mean_fill
 from ..session import new_output_dir
 from ..sources.files import export_delimited, read_records
@@ -21,6 +23,7 @@ PERFORMANCE = "loan_performance"
 
 # Right-closed credit-score bands and their names.
 CREDIT_BANDS = ((300, 550, "Poor"), (550, 620, "Subprime"), (620, 680, "Acceptable"), (680, 740, "Good"), (740, 850, "Excellent"))
+CREDIT_LEVELS = (*(name for *_, name in CREDIT_BANDS), "NA")
 # Right-closed mortgage-insurance percentage bands, named by their interval.
 MI_BANDS = ((1, 10, "(1,10]"), (10, 20, "(10,20]"), (20, 25, "(20,25]"), (25, 30, "(25,30]"), (30, 40, "(30,40]"))
 CATEGORY_COLUMNS = (
@@ -211,7 +214,7 @@ def loan_delinquency_transitions(spark: SparkSession, data_dir: str) -> DataFram
     """
     history = loans.usable_history(read_table(spark, data_dir, PERFORMANCE))
     month = parse_reporting_month(F.col("monthly_reporting_period")).alias("_month")
-    best = F.max(F.struct("source_file", month, *loans.LATEST_STATUS_COLUMNS)).alias("best")
+    best = F.max(F.struct("source_file", month, *loans.TIE_ORDER)).alias("best")
     months = history.groupBy("loan_identifier", "loan_age").agg(best)
     code = F.col("best.zero_balance_code")
     state = F.when(loans.default_flag(code) == 1, "default").when(code.isNotNull(), "closed").otherwise(F.col("best.current_loan_delinquency_status"))
@@ -294,6 +297,57 @@ def loan_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LOAN_CATEGORIES = (
+    "channel", "seller_name", "first_time_home_buyer_indicator", "loan_purpose", "property_type", "occupancy_status",
+    "zip_3_digit", "mi_band", "co_borrower_credit", "mortgage_insurance_type",
+)
+
+
+def loan_design_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column of the loans' design matrix stands for; credit bands go from poor to excellent."""
+    table = loan_model_table(spark, data_dir)
+    predictors = [c for c in table.columns if c not in ("loan_identifier", "default_flag")]
+    return design_columns(table, DesignSpec(predictors, LOAN_CATEGORIES, order={"co_borrower_credit": CREDIT_LEVELS}))
+
+
+@dataclass(frozen=True)
+class LoadedLoans:
+    """Typed tables of delivered record files, and the totals of each file."""
+
+    acquisitions: DataFrame
+    performance: DataFrame
+    totals: DataFrame
+
+
+def load_loan_files(spark: SparkSession, acquisition_files: str, performance_files: str, out: str) -> LoadedLoans:
+    """Load folders of record files below ``out``: typed tables, quarantined cells, and the outcome table built from them.
+
+    A record is typed and checked in one pass and keeps its failing cells, so the quarantine needs no second look at the files.
+    Totals per file are its records, its loans, its failing cells and the sum of its balances.
+    """
+    kinds = (
+        ("acquisition", acquisition_files, loans.ACQUISITION_LAYOUT, "original_unpaid_principal_balance"),
+        ("performance", performance_files, loans.PERFORMANCE_LAYOUT, "current_actual_unpaid_principal_balance"),
+    )
+    tables, totals, quarantine = [], [], []
+    for kind, files, layout, balance in kinds:
+        records = read_records(spark, files, [name for name, _ in layout])
+        path = os.path.join(out, kind)
+        loans.typed(records.withColumn("failed_cells", loans.failed_cells(layout)), layout).write.mode("errorifexists").parquet(path)
+        table = spark.read.parquet(path)
+        tables.append(table.drop("failed_cells"))
+        quarantine.append(table.select(F.lit(kind).alias("record_type"), "source_file", "loan_identifier", F.inline("failed_cells")))
+        # First per loan, so that no task counts the loans of a whole file.
+        sums = (F.sum("n"), F.count("loan_identifier"), F.sum("failed"), F.sum("balance").cast("decimal(21,2)"))
+        per_loan = table.groupBy("source_file", "loan_identifier").agg(
+            F.count("*").alias("n"), F.sum(F.size("failed_cells")).alias("failed"), F.sum(balance).alias("balance"))
+        names = ("records", "loans", "failed_cells", "balance_total")
+        totals.append(per_loan.groupBy(F.lit(kind).alias("record_type"), "source_file").agg(*[s.alias(n) for s, n in zip(sums, names)]))
+    quarantine[0].union(quarantine[1]).write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    loans.outcome_table(*tables).write.mode("errorifexists").parquet(os.path.join(out, "outcome"))
+    return LoadedLoans(*tables, totals[0].union(totals[1]))
+
+
 # DuckDB statements of the same results, over views named after the tables.
 
 _DEC = r"[+-]?[0-9]+(\.[0-9]+)?"
@@ -344,8 +398,8 @@ latest AS (
     SELECT *, row_number() OVER (PARTITION BY loan_identifier ORDER BY loan_age DESC, source_file DESC NULLS LAST,
       CASE WHEN regexp_full_match(monthly_reporting_period, '(0[1-9]|1[0-2])/01/[0-9]{4}')
            THEN TRY_CAST(strptime(monthly_reporting_period, '%m/%d/%Y') AS DATE) END DESC NULLS LAST,
-      monthly_reporting_period DESC NULLS LAST, servicer_name DESC NULLS LAST, current_loan_delinquency_status DESC NULLS LAST,
-      metropolitan_statistical_area DESC NULLS LAST, zero_balance_code DESC NULLS LAST) AS rn
+      servicer_name DESC NULLS LAST, current_loan_delinquency_status DESC NULLS LAST, metropolitan_statistical_area DESC NULLS LAST,
+      zero_balance_code DESC NULLS LAST, monthly_reporting_period DESC NULLS LAST) AS rn
     FROM hist WHERE loan_identifier IS NOT NULL AND loan_age IS NOT NULL) WHERE rn = 1
 ),
 outcome AS (

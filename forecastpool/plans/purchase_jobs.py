@@ -9,21 +9,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import MONTH_DAY_YEAR, parse_mdy
-from ..functions.text import clean_text
+from ..functions.text import clean_text, stripped
 from ..operators import purchases as pu
+from ..operators.design import design_columns, design_matrix
 from ..operators.features import fit_mean_fill
 from ..operators.folds import assign_folds
 from ..session import new_output_dir
+from ..sources.files import read_headed
 from ..sources.tables import read_table
 
 LABELLED = "vehicle_purchases"
 UNLABELLED = "new_purchases"
+# Stored columns of the labelled purchase table with their Spark type names, in order.
+STORED_COLUMNS = (
+    ("ref_id", "bigint"), ("is_bad_buy", "int"), ("purch_date", "string"), ("auction", "string"), ("model_year", "bigint"),
+    ("vehicle_age", "bigint"), ("make", "string"), ("model", "string"), ("trim", "string"), ("submodel", "string"),
+    ("color", "string"), ("transmission", "string"), ("wheel_type_id", "bigint"), ("wheel_type", "string"),
+    ("odometer", "bigint"), ("nationality", "string"), ("size_class", "string"), ("maker_group", "string"),
+    ("mmr_acq_auction_avg", "double"), ("mmr_acq_auction_clean", "double"), ("mmr_acq_retail_avg", "double"),
+    ("mmr_acq_retail_clean", "double"), ("mmr_cur_auction_avg", "double"), ("mmr_cur_auction_clean", "double"),
+    ("mmr_cur_retail_avg", "double"), ("mmr_cur_retail_clean", "double"), ("prime_unit", "string"),
+    ("auction_guarantee", "string"), ("buyer_no", "bigint"), ("vendor_zip", "string"), ("vendor_state", "string"),
+    ("purchase_cost", "double"), ("is_online_sale", "int"), ("warranty_cost", "bigint"),
+)
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LABELLED)
 
 
+def load_purchases(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled purchases from the headed files they are delivered in, whatever the order of their columns."""
+    return read_headed(spark, path, ", ".join(f"`{name}` {kind}" for name, kind in STORED_COLUMNS))
+
+
 def purchase_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     df = pu.with_calendar(_labelled(spark, data_dir))
     return df.select("ref_id", F.col("_purch_date").alias("purch_date"), "purch_week", "purch_month", "purch_year")
@@ -93,7 +112,7 @@ def purchase_train_test_stack(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_cell_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of bad format, kept apart from cells that only mark a missing value."""
     df = _labelled(spark, data_dir)
-    date = F.trim(F.col("purch_date"))
+    date = stripped(F.col("purch_date"))
     bad_date = F.col("purch_date").isNull() | ~date.rlike(MONTH_DAY_YEAR) | parse_mdy(F.col("purch_date")).isNull()
     checks = F.array(
         F.struct(F.lit("purch_date").alias("column_name"), F.col("purch_date").alias("value"), bad_date.alias("failed")),
@@ -127,7 +146,7 @@ def purchase_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         c = F.col(f.name)
         miss = c.isNull()
         if f.name in text:
-            miss = miss | (F.trim(c) == F.lit("")) | (c == F.lit("NULL"))
+            miss = miss | (stripped(c) == F.lit("")) | (c == F.lit("NULL"))
         missing.append(F.count_if(miss).alias(f.name))
     miss_row = df.agg(*missing).first()
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), clean_text(c, pu.NULL_WORDS).alias("value")) for c in text])
@@ -155,8 +174,13 @@ def purchase_ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_design_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    layout = pu.design_columns(pu.cleaned(_labelled(spark, data_dir)))
-    return spark.createDataFrame(layout, "col_index int, source string, level string")
+    """What each column of the vehicles' design matrix stands for."""
+    return design_columns(purchase_model_table(spark, data_dir), pu.DESIGN)
+
+
+def purchase_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles' design matrix as sparse rows, the input of a penalised regression."""
+    return design_matrix(purchase_model_table(spark, data_dir), "ref_id", pu.DESIGN)
 
 
 def fold_assignment(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 201) -> DataFrame:
@@ -205,19 +229,6 @@ SELECT ref_id, 'purch_date' AS column_name, purch_date AS value FROM vehicle_pur
 UNION ALL SELECT ref_id, 'is_bad_buy', CAST(is_bad_buy AS VARCHAR) FROM vehicle_purchases WHERE is_bad_buy IS NULL OR is_bad_buy NOT IN (0, 1)
 UNION ALL SELECT ref_id, 'is_online_sale', CAST(is_online_sale AS VARCHAR) FROM vehicle_purchases WHERE is_online_sale NOT IN (0, 1)"""
 
-# Stored columns of the labelled purchase table with their Spark type names, in order.
-STORED_COLUMNS = (
-    ("ref_id", "bigint"), ("is_bad_buy", "int"), ("purch_date", "string"), ("auction", "string"), ("model_year", "bigint"),
-    ("vehicle_age", "bigint"), ("make", "string"), ("model", "string"), ("trim", "string"), ("submodel", "string"),
-    ("color", "string"), ("transmission", "string"), ("wheel_type_id", "bigint"), ("wheel_type", "string"),
-    ("odometer", "bigint"), ("nationality", "string"), ("size_class", "string"), ("maker_group", "string"),
-    ("mmr_acq_auction_avg", "double"), ("mmr_acq_auction_clean", "double"), ("mmr_acq_retail_avg", "double"),
-    ("mmr_acq_retail_clean", "double"), ("mmr_cur_auction_avg", "double"), ("mmr_cur_auction_clean", "double"),
-    ("mmr_cur_retail_avg", "double"), ("mmr_cur_retail_clean", "double"), ("prime_unit", "string"),
-    ("auction_guarantee", "string"), ("buyer_no", "bigint"), ("vendor_zip", "string"), ("vendor_state", "string"),
-    ("purchase_cost", "double"), ("is_online_sale", "int"), ("warranty_cost", "bigint"),
-)
-
 PURCHASE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     (
         f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, "

@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = "|", null_token: str = "NULL") -> None:
@@ -27,14 +28,64 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "|",
     return df.withColumns({c: F.when(~F.col(c).isin(*missing), F.col(c)) for c in text})
 
 
-def read_records(spark: SparkSession, path: str, columns: Sequence[str], sep: str = "|") -> DataFrame:
-    """Headerless files of one layout below ``path``, every value as text, with ``source_file``.
+# In a record file a backslash gives the next character another meaning: it marks separators, line ends and
+# backslashes that belong to a value. So a record is always one line, and large files can be read in pieces.
+_FIELD = r"(?s)\|((?:[^|\\]|\\.)*+)"
 
-    Lines with too few fields end in NULLs. Quotes have no meaning in these files.
+
+def write_records(df: DataFrame, path: str, columns: Sequence[str], file_col: str = "source_file") -> None:
+    """Headerless records of ``columns`` as text between ``|``, NULL as empty text, below one folder for each value of ``file_col``."""
+
+    def written(name: str) -> Column:
+        c = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        for plain, marked in (("\\", "\\\\"), ("|", "\\|"), ("\n", "\\n"), ("\r", "\\r")):
+            c = F.replace(c, F.lit(plain), F.lit(marked))
+        return c
+
+    line = F.concat_ws("|", *map(written, columns))
+    df.select(line.alias("value"), file_col).write.mode("errorifexists").partitionBy(file_col).option("lineSep", "\n").text(path)
+
+
+def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Headerless record files below ``path``, every value as text, with ``source_file``.
+
+    Records are lines with ``|`` between their values; a backslash before ``|``, ``n``, ``r`` or another backslash stands for
+    a separator, a line end or a backslash in a value. Files below folders ``source_file=...`` are named by these, others
+    by their own path. Lines with too few values end in NULLs.
+    """
+
+    def plain(field: Column) -> Column:
+        marks = (("\\|", "|"), ("\\n", "\n"), ("\\r", "\r"))
+        # Between doubled backslashes every other backslash begins a mark.
+        parts = F.split(field, r"\\\\", -1)
+        for marked, meant in marks:
+            parts = _replaced(parts, marked, meant)
+        return F.when(F.contains(field, F.lit("\\")), F.array_join(parts, "\\")).otherwise(field)
+
+    # A plus sign stands for itself in paths. Spark encodes a folder's name, and its path once more.
+    decoded = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    folder = F.regexp_extract("_metadata.file_path", "/source_file=([^/]*)/", 1)
+    name = F.when(folder == "", F.col("_metadata.file_path")).when(folder != "__HIVE_DEFAULT_PARTITION__", decoded(decoded(folder)))
+    fields = lines.select(F.regexp_extract_all(F.concat(F.lit("|"), "value"), F.lit(_FIELD), F.lit(1)).alias("f"), name.alias("source_file"))
+    return fields.select(*[plain(F.get("f", F.lit(k))).alias(c) for k, c in enumerate(columns)], "source_file")
+
+
+def _replaced(parts: Column, marked: str, meant: str) -> Column:
+    return F.transform(parts, lambda p: F.replace(p, F.lit(marked), F.lit(meant)))
+
+
+def read_headed(spark: SparkSession, path: str, schema: str, missing: str = "NULL") -> DataFrame:
+    """Comma-separated files with a header line; columns are found by name and take the types of ``schema``.
+
+    An empty cell and one that is exactly ``missing`` are NULL; all other text is kept as it is, line breaks and quotes
+    included. A header without one of the columns is an error. Files are read side by side, each by one task, as only
+    reading from its start tells a line break inside a value from the end of a row.
     """
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    df = spark.read.csv(path, sep=sep, schema=schema, quote="", recursiveFileLookup=True)
-    return df.select("*", F.col("_metadata.file_path").alias("source_file"))
+    rows = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"')
+    wanted = StructType.fromDDL(schema)
+    value = lambda name: F.when((F.col(f"`{name}`") != "") & (F.col(f"`{name}`") != missing), F.col(f"`{name}`"))
+    return rows.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in wanted])
 
 
 def write_predictions(df: DataFrame, path: str, id_col: str, p_col: str) -> None:

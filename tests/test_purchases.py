@@ -44,7 +44,7 @@ def test_numeric_levels_sort_as_numbers(spark):
 
 def test_design_layout_counts(spark, small_dir):
     clean = pu.cleaned(spark.read.parquet(f"{small_dir}/vehicle_purchases.parquet"))
-    layout = pu.design_columns(clean)
+    layout = sorted(map(tuple, pj.purchase_design_columns(spark, small_dir).collect()))
     levels = {c: clean.select(c).distinct().count() for c in pu.CATEGORICAL}
     expected = sum(levels.values()) - (len(pu.CATEGORICAL) - 1) + len(pu.NUMERIC)
     assert len(layout) == expected

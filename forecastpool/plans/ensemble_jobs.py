@@ -27,6 +27,7 @@ from ..operators.ensemble import (
     variance_path,
 )
 from ..operators.glm import TrainingSet, fit_link_glm
+from ..operators.ranking import running_totals
 from ..operators.repair import fit_repair
 from ..session import new_output_dir, shared_dir
 from ..sources.files import lookup_variances, read_variance_grids, write_predictions, write_variance_grids
@@ -165,6 +166,29 @@ def ensemble_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).scoreboard()
 
 
+def ensemble_expert_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the pool with all experts and without each, from variances and fits of the remaining ones alone."""
+    parts = []
+    for left_out in ("none", *EXPERTS):
+        study = Study(spark, data_dir, experts=[e for e in EXPERTS if e != left_out])
+        pooled = study.scoreboard().where("fold = 0 and model = 'p_hat'")
+        parts.append(pooled.select(F.lit(left_out).alias("left_out"), "log_loss", "asym_score", "auc", "gini").checkpoint())
+        study.table.unpersist()
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+
+def expert_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean forecast and observed rate per tenth of each model's forecasts, from the lowest to the highest."""
+    study = Study(spark, data_dir)
+    models = (*study.experts, "p_bar", "p_prob_no_int", "p_hat")
+    shared_dir(spark)
+    long = scoring.long_forecasts(study.cross_validated().checkpoint(), models, keep=("row_id", "y"))
+    ranked = running_totals(long.withColumn("_one", F.lit(1)), ["model"], [F.col("p").asc(), F.col("row_id").asc()], ["_one"])
+    decile = F.floor(10 * (F.col("cum__one") - 1) / F.lit(study.table.count())) + 1
+    return ranked.groupBy("model", decile.cast("int").alias("decile")).agg(
+        F.count("*").alias("rows"), F.avg("p").alias("mean_forecast"), F.avg(F.col("y").cast("double")).alias("observed_rate"))
+
+
 def ensemble_new_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the final pool at 4.25, save it, score every unlabelled row and write the scores."""
     study = Study(spark, data_dir)

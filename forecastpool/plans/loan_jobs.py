@@ -274,29 +274,37 @@ def zero_balance_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def loan_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default label and twenty predictors, one row per loan of the outcome table."""
-    # Saved, since the means need the whole table before any row can be filled.
+def saved_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome table, saved first for jobs that read it several times."""
     path = new_output_dir(spark, "outcome")
     outcome(spark, data_dir).write.parquet(path)
-    df = spark.read.parquet(path).withColumns({c: F.col(c).cast("double") for c in MEAN_FILLED})
-    fill = fit_mean_fill(df, MEAN_FILLED)
-    df = fill.transform(df)
+    return spark.read.parquet(path)
+
+
+def loan_predictors(outcomes: DataFrame, *keep: str) -> DataFrame:
+    """The default label and twenty predictors of outcome rows, missing numbers not yet filled."""
     start, end = parse_month(F.col("origination_date")), parse_month(F.col("first_payment_date"))
-    return df.select(
+    return outcomes.select(
         "loan_identifier",
         loans.default_flag(F.col("zero_balance_code")).alias("default_flag"),
         "channel", "seller_name", "original_unpaid_principal_balance", "original_loan_term",
         "first_time_home_buyer_indicator", "loan_purpose", "property_type", "number_of_units", "occupancy_status",
-        *MEAN_FILLED,
+        *[F.col(c).cast("double").alias(c) for c in MEAN_FILLED],
         "zip_3_digit",
         band(F.col("mortgage_insurance_percentage"), MI_BANDS).alias("mi_band"),
         band(F.col("co_borrower_credit_score"), CREDIT_BANDS).alias("co_borrower_credit"),
         F.coalesce(F.col("mortgage_insurance_type").cast("string"), F.lit("NA")).alias("mortgage_insurance_type"),
         F.datediff(end, start).cast("int").alias("days_to_first_payment"),
+        *keep,
     )
 
 
+def loan_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default label and twenty predictors, one row per loan of the outcome table."""
+    table = loan_predictors(saved_outcome(spark, data_dir))
+    return fit_mean_fill(table, MEAN_FILLED).transform(table)
+
+
 LOAN_CATEGORIES = (
     "channel", "seller_name", "first_time_home_buyer_indicator", "loan_purpose", "property_type", "occupancy_status",
     "zip_3_digit", "mi_band", "co_borrower_credit", "mortgage_insurance_type",

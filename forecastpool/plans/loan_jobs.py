@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_month, parse_reporting_month
-from ..functions.text import clean_text
 from ..operators import loans
 from ..operators.design import DesignSpec, design_columns
 from ..operators.features import band, fit_mean_fill

@@ -3,8 +3,6 @@ table, category encodings for the experts, folds and the train/test stack."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -21,6 +21,9 @@ RULES = (
 )
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
+# Parameters of an address that tell where a visitor came from, not which page is meant.
+_TRACKING = r"^(utm_[a-z]+|gclid|dclid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid)(=|$)"
+
 
 def host(url: Column) -> Column:
     """From the first ``://`` to the path, query, fragment or end, with A-Z lower-cased."""
@@ -32,9 +35,12 @@ def path(url: Column) -> Column:
 
 
 def plain(url: Column) -> Column:
-    """One spelling for addresses that differ in scheme, ``www.``, query, fragment or the path's end."""
+    """One spelling for addresses that differ in scheme, ``www.``, tracking parameters, fragment or the path's end."""
     name = F.regexp_replace(host(url), r"^www\.", "")
-    return F.concat(F.lit("//"), name, F.regexp_replace(path(url), r"(/index)?(\.html?|/)$", ""))
+    query = F.split(F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1), "&")
+    query = F.array_join(F.filter(query, lambda p: (p != "") & ~p.rlike(_TRACKING)), "&")
+    page = F.concat(F.lit("//"), name, F.regexp_replace(path(url), r"(/index)?(\.html?|/)$", ""))
+    return F.when(url.contains("?") & (query != ""), F.concat(page, F.lit("?"), query)).otherwise(page)
 
 
 def without_dots(way: Column) -> Column:

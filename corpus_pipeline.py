@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forecastpool.llm import boilerplate, contamination, copies, pieces, quality, toxicity
 from forecastpool.llm.saved import saved
+from forecastpool.llm.text import brought_back
 from forecastpool.sources.tables import read_table
 
 
@@ -20,7 +21,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Documents that pass the quality rules for prose."""
     terms = toxicity.learn_terms(docs, read_table(spark, data_dir, "labels"))
     # Saved first: a filter on the ledger would otherwise evaluate every measurement again.
-    return saved(quality.ledger(docs, terms=terms), "ledger").where(quality.passes("prose")).select(docs.columns)
+    return brought_back(saved(quality.ledger(docs, terms=terms), "ledger").where(quality.passes("prose")), docs)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     clean = boilerplate.remove_boilerplate(docs)
     empty = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"[^ \x09-\x0D]")
     size = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return clean.where(~F.coalesce(empty, F.lit(False))).withColumn("n_chars", size).select(docs.columns)
+    return brought_back(clean.where(~F.coalesce(empty, F.lit(False))).withColumn("n_chars", size), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

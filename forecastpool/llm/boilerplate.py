@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .saved import saved
-from .text import lines, trimmed
+from .text import lines, set_aside, trimmed
 
 LEAST_SITES = 10
 SKETCH_BITS = 12
+ADDED = ("n_lines", "n_removed", "_doc", "_gone", "_lines")
 
 
 def widespread_lines(found: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
@@ -41,9 +42,12 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int =
     first place is the smallest (``doc_id``, line number), so no line is lost altogether,
     and a document copied to many sites stays whole once. Adds ``n_lines`` and
     ``n_removed``. A missing text stays missing, with no lines. A missing site counts as
-    no site. All other columns pass through. ``doc_id`` names a document: rows that
+    no site. All other columns pass through; one with the name of an added column
+    gets ``input_`` before it. ``doc_id`` names a document: rows that
     repeat an id lose the same lines.
     """
+    docs = set_aside(docs, ADDED)
+    site = f"input_{site}" if site in ADDED else site
     text = F.posexplode(lines(F.col("text"))).alias("at", "line")
     found = docs.select("doc_id", F.col(site).cast("string").alias("site"), text).withColumn("line", trimmed(F.col("line"))).where("line <> ''")
     found = saved(found.withColumn("line", F.xxhash64("line")), "lines")

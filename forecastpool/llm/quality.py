@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .text import SPACES, lines, space_words, trimmed
+from .text import SPACES, lines, set_aside, space_words, trimmed
 from .toxicity import NO_TERMS, ToxicTerms, learn_terms, toxicity
 
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
+ADDED = (
+    "word_chars", "n_symbols", "n_words", "toxicity", "n_lines", "n_dup_lines", "n_repeat_words", "failures", "_words", "_lines", "_windows", "_sorted", "_starts",
+)
 
 # Each rule's name and the condition under which a document fails it; a rule's bit is its place.
 # The limit of toxicity comes with the terms that it is measured by.
@@ -47,7 +50,9 @@ def measured(docs: DataFrame, text: str = "text", terms: ToxicTerms = NO_TERMS)
     n_words; word_chars, the characters in words; n_symbols; n_lines, the lines with a word;
     n_dup_lines, those equal to an earlier one; n_repeat_words, the words inside windows of
     eight words that occur more than once in the text; toxicity, the weight of ``terms`` per word.
+    A column of ``docs`` with the name of an added one gets ``input_`` before it.
     """
+    docs = set_aside(docs, ADDED)
     whole = F.coalesce(F.col(text), F.lit(""))
     size = lambda c: F.size(c).cast("long")
     base = docs.withColumns({

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -9,6 +11,8 @@ from forecastpool.llm.boilerplate import remove_boilerplate
 from forecastpool.llm.components import connected_components
 from forecastpool.llm.copies import near_copies
 from forecastpool.llm.passages import remove_repeated_passages
+from forecastpool.llm.quality import ledger
+from forecastpool.llm.text import brought_back
 from forecastpool.llm.words import as_bytes, window_hashes, words_of
 
 
@@ -105,6 +109,38 @@ def test_shared_lines_go_but_for_their_first_place(spark):
     assert all(r.n_removed == 0 for r in remove_boilerplate(docs, least_sites=13).collect())
 
 
+def brute_boilerplate(rows, least_sites):
+    sites, first = {}, {}
+    for d, text, site in sorted(rows, key=lambda r: r[0]):
+        for at, line in enumerate((text or "").split("\n")):
+            line = line.strip(" \t\n\x0b\f\r")
+            first.setdefault(line, (d, at))
+            sites.setdefault(line, set()).update([site] if site is not None else [])
+    gone = {line for line, found in sites.items() if line and len(found) >= least_sites}
+    keep = lambda d, at, line: line.strip(" \t\n\x0b\f\r") not in gone or first[line.strip(" \t\n\x0b\f\r")] == (d, at)
+    return {d: text and "\n".join(line for at, line in enumerate(text.split("\n")) if keep(d, at, line)) for d, text, _ in rows}
+
+
+def test_shared_lines_match_brute_force(spark):
+    random.seed(6)
+    some = ["", " ", "a", "a ", "\tb", "b", *(f"line {k}" for k in range(12))]
+    rows = [(d, "\n".join(random.choices(some, k=random.randint(0, 6))), random.choice([None, *"stuvwxyz"])) for d in range(150)] + [(900, None, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for least in (3, 7, 8):
+        assert {r.doc_id: r.text for r in remove_boilerplate(docs, least_sites=least).collect()} == brute_boilerplate(rows, least)
+    assert remove_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_columns_named_like_results_are_kept_apart(spark):
+    rows = [(d, f"shared\nown {d}", f"site{d}", 70 + d, "x", "y") for d in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_removed long, _gone string, input_n_removed string")
+    clean = remove_boilerplate(docs)
+    assert {(r.doc_id, r.input_input_n_removed, r.n_removed) for r in clean.collect()} == {(d, 70 + d, int(d > 0)) for d in range(12)}
+    assert brought_back(clean, docs).columns == docs.columns
+    measured = ledger(docs.withColumnRenamed("n_removed", "N_Words"))
+    assert {(r.input_N_Words, r.n_words) for r in measured.collect()} == {(70 + d, 3) for d in range(12)}
+
+
 @pytest.mark.parametrize("edges", [[], [(1, 1)], [(k, k + 1) for k in range(30)] + [(100, 90), (90, 95), (None, 3)], [(7, k) for k in range(8, 60)]])
 def test_components(spark, edges):
     group = {}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forecastpool.llm.automaton import score_texts
 from forecastpool.llm.chat import format_conversations, parsed, unescaped
 from forecastpool.llm.contamination import find_passages
-from forecastpool.llm.pieces import MODEL_NAME, encode_documents
+from forecastpool.llm.pieces import MODEL_NAME, encode_documents, encode_texts, load_vocabulary
 from forecastpool.llm.quality import ablation, ledger, mask
 from forecastpool.llm.secrets import scan_for_secrets, train_filter, findings
 from forecastpool.llm.toxicity import NO_TERMS, distinct_terms, learn_terms
@@ -42,6 +42,19 @@ def test_ids_equal_the_library(texts, model_file):
     assert encode_documents(texts([]), model_file).count() == 0
 
 
+def test_long_words_give_the_library_s_ids(model_file):
+    random.seed(4)
+    vocabulary, library = load_vocabulary(model_file), sentencepiece.SentencePieceProcessor(model_file=model_file)
+    kinds = ("abcdefghijklmnopqrstuvwxyz", "ACGT", "a", "=-_", "theing", "0123456789abcdefXYZ+/", "日本語のエンジン")
+    words = ["".join(random.choices(kind, k=200_000)) for kind in kinds]
+    words += ["".join(random.choices(kind, k=random.randint(1, 60))) * random.randint(1, 4) for kind in kinds for _ in range(200)]
+    words += ["".join(random.choices(kinds[0], k=1_000_000))]
+    ids, counts = encode_texts(vocabulary, words)
+    ends = counts.cumsum()
+    for word, begin, end in zip(words, ends - counts, ends):
+        assert ids[begin:end].tolist() == library.encode(word), word[:60]
+
+
 def test_scores_add_up_and_pairs_help_on_held_out_texts(spark, texts, mid_dir):
     rows = [(1, "a b a"), (2, "A\tB c"), (3, None), (4, "zz"), (5, "a b")]
     got = {r.doc_id: r for r in score_texts(texts(rows), held_out="doc_id >= 4").collect()}
@@ -104,7 +117,7 @@ def test_near_passages_are_found_by_distance(spark, texts, prose):
 def test_aliases_inherit_verdicts_and_allow_goes_first(spark):
     to = lambda u: f'<html><link rel="canonical" href="{u}"></html>'
     pages = [
-        (1, "http://www.x.com/de/1", ""), (2, "https://y.net/a?b=1", to("http://x.com/de/1")), (3, "http://z.net/", '<meta http-equiv="refresh" content="0; url=https://y.net/a">'),
+        (1, "http://www.x.com/de/1", ""), (2, "https://y.net/a?b=1", to("http://x.com/de/1")), (3, "http://z.net/", '<meta http-equiv="refresh" content="0; url=https://y.net/a?utm_source=z&b=1">'),
         (4, "http://q.net/1", to("http://w.org/")), (5, "http://r.net/", to("http://q.net/1")), (6, "http://s.net/", to("http://s.com/de/")), (7, "http://s.net/#x", to("http://t.com/fr/")),
         (8, None, None), (9, "no address", ""), (10, "http://EXAMPLE.org/es/", ""), (11, "http://lone.net", None),
     ]
@@ -115,6 +128,18 @@ def test_aliases_inherit_verdicts_and_allow_goes_first(spark):
     assert {r.page_id: r.rule for r in found}[10] == "example.org/es/" and {r.page_id: (r.host, r.path) for r in found}[9] == ("", "")
 
 
+def test_pages_that_differ_in_their_query_are_judged_apart(spark):
+    blocked = '<link rel="canonical" href="http://bad.net/x">'
+    pages = [
+        (1, "http://f.net/view?id=1", blocked), (2, "http://f.net/view?id=2", ""), (3, "http://f.net/view", ""), (4, "http://f.net/view?gclid=7&id=1#top", ""),
+        (5, "http://f.net/view/?id=1&utm_medium=a&utm_source=b", ""), (6, "http://f.net/view?id=1&page=2", ""), (7, "http://f.net/view?", ""), (8, "http://f.net/view?id=2", None),
+    ]
+    rules = spark.createDataFrame([("block", "bad.net", "/")], "action string, host string, path string")
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.page_id for r in judge_pages(frame, rules).where("verdict = 'block'").collect()} == {1, 4, 5}
+    assert judge_pages(frame.limit(0), rules).count() == 0
+
+
 def test_relative_links_lead_to_aliases(spark):
     to = lambda u: f'<link rel="canonical" href="{u}">'
     links = {

@@ -26,7 +26,7 @@ from ..sources.tables import read_table
 from .words import as_bytes
 
 MODEL_NAME = "piece_bpe_32k.model"
-SLICE_CHARS = 1 << 22
+SLICE_CHARS = 1 << 20
 SPACE = "▁"
 NEVER = np.int32(2**31 - 1)
 ENCODED = "doc_id long, ids array<int>, decoded string"

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from forecastpool.functions import exppower
 from forecastpool.functions.exppower import ExpPower, noisy_cdf, noisy_quantile
 from forecastpool.functions.probit import normal_quantile
 
@@ -81,3 +82,9 @@ def test_noisy_quantiles_go_on_beyond_the_table():
     assert noisy_quantile(2.0, 0.21, p) == pytest.approx(1.1 * ExpPower(2.0).quantile(p), rel=1e-4)
     far = noisy_quantile(4.25, 0.05, np.array([1e-200, 1e-50, 1e-18, 0.9999e-10, 1.0001e-10, 1e-5]))
     assert np.all(np.diff(far) > 0) and far[4] - far[3] < 1e-4
+
+
+def test_tables_of_earlier_variances_are_dropped():
+    for v in np.linspace(0.01, 0.2, 100):
+        noisy_quantile(4.25, v, np.array([0.3]))
+    assert exppower.noisy_table.cache_info().currsize + exppower._inverse_table.cache_info().currsize < 100

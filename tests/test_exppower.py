@@ -84,6 +84,16 @@ def test_noisy_quantiles_go_on_beyond_the_table():
     assert np.all(np.diff(far) > 0) and far[4] - far[3] < 1e-4
 
 
+@pytest.mark.parametrize("k", [1.5, 2.0, 2.25, 4.25, 20.0])
+def test_link_of_fits_equals_the_law(k):
+    law = ExpPower(k)
+    x = np.concatenate([np.linspace(-6.0, 6.0, 5001), [-1e-9, 0.0, 1e-9, 8.0, -8.0]])
+    log_mu, log_rest = law.log_cdf_pair(x)
+    want = log_mu, log_rest, np.exp(law.log_pdf(x) - log_mu), np.exp(law.log_pdf(x) - log_rest)
+    for got, exact in zip(law.link(x), want):
+        assert got == pytest.approx(exact, rel=1e-8, abs=1e-11)
+
+
 def test_tables_of_earlier_variances_are_dropped():
     for v in np.linspace(0.01, 0.2, 100):
         noisy_quantile(4.25, v, np.array([0.3]))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forecastpool.functions.exppower import ExpPower
 from forecastpool.functions.probit import normal_quantile
+from forecastpool.operators import glm
 from forecastpool.operators.ensemble import (
     EnsembleModel,
     fit_ensemble,
@@ -159,3 +160,14 @@ def test_cross_validation_covers_every_row(spark, small_dir):
     cv = ej.ensemble_cross_validation(spark, small_dir)
     total = spark.read.parquet(os.path.join(small_dir, "expert_forecasts.parquet")).count()
     assert cv.count() == total and cv.where(F.col("p_hat").isNull() | F.col("p_prob_no_int").isNull()).count() == 0
+
+
+def test_training_sets_share_columns_of_equal_variance(monkeypatch):
+    looked_up = []
+    exact = glm.noisy_quantile
+    monkeypatch.setattr(glm, "noisy_quantile", lambda k, v, p: looked_up.append(v) or exact(k, v, p))
+    p = np.random.default_rng(4).uniform(0.01, 0.99, (500, 3))
+    information = glm._Information(p, 4.25)
+    for variances in ((0.0, 0.0, 0.0), (0.0, 0.1, 0.0), (0.0, 0.1, 0.0)):
+        assert np.array_equal(information.matrix(variances), information_matrix(p, 4.25, variances))
+    assert len(looked_up) == 4 + 9

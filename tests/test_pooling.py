@@ -171,3 +171,13 @@ def test_training_sets_share_columns_of_equal_variance(monkeypatch):
     for variances in ((0.0, 0.0, 0.0), (0.0, 0.1, 0.0), (0.0, 0.1, 0.0)):
         assert np.array_equal(information.matrix(variances), information_matrix(p, 4.25, variances))
     assert len(looked_up) == 4 + 9
+
+
+def test_probit_benchmark_is_fitted_once_for_all_powers(spark, small_dir, monkeypatch):
+    fitted = []
+    fit = ej.fit_link_glm
+    monkeypatch.setattr(ej, "fit_link_glm", lambda *args, **more: fitted.append(more.get("fit_intercept", True)) or fit(*args, **more))
+    study = ej.Study(spark, small_dir, fold_powers=[2.0, 3.0])
+    for power in (2.0, 3.0):
+        study.cross_validated(power)
+    assert fitted.count(False) == 1 and fitted.count(True) == 2

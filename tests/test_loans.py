@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from comparison import assert_same, duck
-from forecastpool.functions.dates import parse_month
+from forecastpool.functions.dates import parse_month, parse_reporting_month
 from forecastpool.operators import loans
 from forecastpool.operators.features import band
 from forecastpool.plans import loan_jobs as lj
@@ -60,6 +60,34 @@ def test_restatement_of_last_month_wins(spark):
     assert (row["loan_age"], row["zero_balance_code"]) == (5, "09")
 
 
+def _made_up_history(spark):
+    """Made-up months of four loans, with restatements, unreadable months, and ages out of step with them or huge."""
+    months = ("01/01/2007", "02/01/2007", "12/01/2006", "13/01/2007", "2007", None)
+    ages = ("0", "1", "2", "3", "-1", str(2**63 - 1), str(-(2**63)))
+    rows = [
+        (f"L{i % 4}", ages[i % (7 if i % 4 == 3 else 5)], ("f1", "f2", None)[i % 3], months[i * i % 6], f"S{i % 2}", str(i % 3), ("03", None)[i // 5 % 2])
+        for i in range(400)
+    ]
+    return loans.usable_history(spark.createDataFrame(
+        rows, "loan_identifier string, loan_age string, source_file string, monthly_reporting_period string, servicer_name string, "
+        "current_loan_delinquency_status string, zero_balance_code string"
+    ).withColumn("metropolitan_statistical_area", F.lit("1")))
+
+
+def test_latest_record_is_the_greatest_of_all_months(spark):
+    history = _made_up_history(spark)
+    order = F.struct("loan_age", "source_file", parse_reporting_month(F.col("monthly_reporting_period")).alias("_month"), *loans.TIE_ORDER)
+    want = history.groupBy("loan_identifier").agg(F.max(order).alias("best"))
+    assert sorted(loans.best_records(history).collect(), key=lambda r: r[0]) == sorted(want.collect(), key=lambda r: r[0])
+
+
+def test_months_are_reduced_without_sorting_them(spark, capsys):
+    """A task may read millions of months, so it must not hold them all to sort them."""
+    loans.latest_records(_made_up_history(spark)).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line or "Sort " in line]
+    assert "HashAggregate(" in steps[-1]
+
+
 def test_default_flag_reads_codes_as_integers(spark):
     df = spark.createDataFrame([("03",), ("9",), ("01",), ("",), (None,), (" 09",)], "z string")
     assert [r[0] for r in df.select(loans.default_flag(F.col("z"))).collect()] == [1, 1, 0, 0, 0, 1]

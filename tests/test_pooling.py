@@ -181,3 +181,14 @@ def test_probit_benchmark_is_fitted_once_for_all_powers(spark, small_dir, monkey
     for power in (2.0, 3.0):
         study.cross_validated(power)
     assert fitted.count(False) == 1 and fitted.count(True) == 2
+
+
+def test_walk_up_the_powers_takes_few_passes_and_ends_at_the_maximum(table, monkeypatch):
+    df, _ = table
+    passes, one_pass = [], glm._pass
+    monkeypatch.setattr(glm, "_pass", lambda *args: passes.append(args) or one_pass(*args))
+    powers = power_grid(2.0, 4.0, 0.25)
+    before, last = variance_path(df, EXPERTS, powers, [(1, 1)])[-2:]
+    assert len(passes) <= 3.5 * len(powers)
+    fit = fit_link_glm(df, EXPERTS, 4.0, [TrainingSet(1, 1, tuple(before.v))], start={1: last.coefficients})[1]
+    assert last.coefficients == pytest.approx(fit.coefficients, rel=1e-9)

@@ -192,3 +192,13 @@ def test_walk_up_the_powers_takes_few_passes_and_ends_at_the_maximum(table, monk
     assert len(passes) <= 3.5 * len(powers)
     fit = fit_link_glm(df, EXPERTS, 4.0, [TrainingSet(1, 1, tuple(before.v))], start={1: last.coefficients})[1]
     assert last.coefficients == pytest.approx(fit.coefficients, rel=1e-9)
+
+
+def test_scoreboard_of_one_forecast_equals_its_rows_among_all(spark, mid_dir):
+    study = ej.Study(spark, mid_dir, fold_powers=power_grid(2.0, 2.5, 0.25))
+    rows = lambda board: {r["fold"]: tuple(r) for r in board.collect()}
+    whole = rows(study.scoreboard(2.5).where("model = 'p_hat'"))
+    alone = rows(study.scoreboard(2.5, ["p_hat"]))
+    assert len(alone) == 11 and alone.keys() == whole.keys()
+    for fold, row in alone.items():
+        assert row[1] == "p_hat" and row[2:] == pytest.approx(whole[fold][2:], rel=1e-12)

loan_outcome_table: check cells in full only in rows that may fail

Symptom: loan_outcome_table spent two thirds of its CPU time on looking for cells that do not fit their type.
Evidence: over 11.4 million months (0.08 GB), 108 of its 162 JVM CPU seconds went into that stage; Spark evaluates the expression inside a generator without compiling it, and it trimmed each cell several times.
Fix: a compiled filter with one pattern per cell leaves out rows whose cells are all plainly right; the full check runs on the rest, so the quarantine stays the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3238 -> 1672 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 107 -> 41 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 16432 -> 7891 s, shuffle 5.77 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.86 GB, longest task 103 -> 52 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 3397 -> 1776 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 112 -> 43 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -18,6 +18,11 @@ def integer_digits(text: Column) -> Column:
     return F.length(whole)
 
 
+def fitting_decimal(precision: int, scale: int) -> str:
+    """Pattern of the plain decimals that fit decimal(precision, scale)."""
+    return rf"^[+-]?(?=[0-9])0*[0-9]{{0,{precision - scale}}}(\.[0-9]+)?$"
+
+
 def fits_decimal(col: Column, precision: int, scale: int) -> Column:
     """True when trimmed non-empty text is a plain decimal that fits decimal(precision, scale).
 

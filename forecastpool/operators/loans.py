@@ -9,11 +9,14 @@ months of the loan's spells, to which every task first reduces its part of the h
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import MONTH_FIRST_YEAR, MONTH_YEAR, parse_reporting_month
-from ..functions.numbers import fits_decimal, to_decimal, to_integer
+from ..functions.numbers import fits_decimal, fitting_decimal, to_decimal, to_integer
 from ..functions.text import clean_text, stripped
 
 # Declared layout of an acquisition record, in file order: ("text",), ("month",) for
@@ -104,6 +107,12 @@ def _failure(col: Column, kind) -> Column:
     return present & ~F.coalesce(fits_decimal(col, precision, scale), F.lit(False))
 
 
+def _in_doubt(col: Column, kind) -> Column:
+    """True when a cell is not as its declared kind is plainly written, which white space around it can also cause."""
+    patterns = {"month": MONTH_YEAR, "period": MONTH_FIRST_YEAR}
+    return (col != F.lit("")) & ~col.rlike(patterns[kind] if kind in patterns else fitting_decimal(*kind))
+
+
 def failed_cells(layout) -> Column:
     """The cells of a row that fail their declared type, as an array of ``column_name`` and ``value``."""
     checks = [
@@ -116,10 +125,12 @@ def failed_cells(layout) -> Column:
 def cell_errors(df: DataFrame, layout, keys: tuple[str, ...]) -> DataFrame:
     """One row per distinct (keys..., column_name, value) whose cell fails its declared type.
 
-    All checks of a row are evaluated in one projection and only failures are exploded,
-    so the table is read once and shuffled only for the final distinct.
+    One pattern per cell leaves out the rows that are plainly right. The others are checked in
+    full and only failures are exploded, so the table is read once and shuffled only for the
+    final distinct.
     """
-    return df.select(*keys, F.inline(failed_cells(layout))).distinct()
+    doubtful = reduce(or_, [_in_doubt(F.col(name), kind) for name, kind in layout if kind != "text"])
+    return df.where(doubtful).select(*keys, F.inline(failed_cells(layout))).distinct()
 
 
 def typed(df: DataFrame, layout, keep_dates_as_text: bool = True) -> DataFrame:

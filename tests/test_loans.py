@@ -117,6 +117,23 @@ def test_decimal_cells_checked_against_type(spark):
     assert got == [("1", "borrower_credit_score"), ("2", "original_loan_term"), ("3", "original_interest_rate")]
 
 
+def test_only_doubtful_rows_are_checked_in_full(spark, capsys):
+    """Made-up cells, among them odd spellings, one in each row: those that fail are found, and clean rows are left out early."""
+    numbers = (None, "", " ", "5", "+5", "-0005.25", "1234", "12345", "00012345", ".5", "5.", "1e3", "N/A", " 7 ", "7\n", "7\u0085", "\u0085", "\t12345")
+    months = (None, "", "01/01/2007", " 01/01/2007", "01/01/2007\r\n", "13/01/2007", "1/1/2007", "01/02/2007", "01/01/2007\u2028", "2007")
+    rows = [(str(i), "01/01/2007", v) for i, v in enumerate(numbers)] + [(f"m{i}", m, "5") for i, m in enumerate(months)]
+    df = spark.createDataFrame(rows * 2, "loan_identifier string, monthly_reporting_period string, current_interest_rate string")
+    layout = [(n, k) for n, k in loans.PERFORMANCE_LAYOUT if n in df.columns]
+    got = loans.cell_errors(df, layout, ("loan_identifier",))
+    want = df.select("loan_identifier", F.inline(loans.failed_cells(layout))).distinct()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert {r["value"] for r in got.collect()} >= {"12345", "N/A", "\u0085", "13/01/2007"}
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "Filter" in plan[plan.index("Generate"):]
+
+
 def test_outcome_from_raw_files(spark, odd_dir):
     acq, perf = lj._tables(spark, odd_dir)
     root = new_output_dir(spark, "raw")

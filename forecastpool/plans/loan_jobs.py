loan_delinquency_transitions: compare records of a month only after the exchange

Symptom: loan_delinquency_transitions spilled to disk, because each task sorted all months that it read before sending them on.
Evidence: 11.4 million months read by two tasks with a 1.8 GB heap spilled 181 MB to disk, with 470 MB of memory in one task; few months have a second record, so the sort reduced 11.37 million rows only to 11.36 million.
Fix: months are dealt out by loan and age first and reduced there, in partitions whose number grows with the data; the text of the month, which cannot change a state, stays behind.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1517 -> 1626 s, shuffle 6.58 -> 5.47 GB, spill 1.60 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 64 -> 46 s, peak JVM execution memory of a task 1208 -> 436 MB; at 6 GB of input CPU 8853 -> 6900 s, shuffle 40.86 -> 34.75 GB, spill 10.18 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 75 -> 41 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1698 -> 1254 s, shuffle 6.57 -> 5.46 GB, spill 1.80 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 60 -> 31 s, peak JVM execution memory of a task 1074 -> 436 MB.

@@ -212,9 +212,11 @@ def loan_delinquency_transitions(spark: SparkSession, data_dir: str) -> DataFram
     take. States meet within one loan's months, at most a few hundred rows.
     """
     history = loans.usable_history(read_table(spark, data_dir, PERFORMANCE))
-    month = parse_reporting_month(F.col("monthly_reporting_period")).alias("_month")
-    best = F.max(F.struct("source_file", month, *loans.TIE_ORDER)).alias("best")
-    months = history.groupBy("loan_identifier", "loan_age").agg(best)
+    # Few months have several records, so reducing them before the exchange would only sort all that a task reads.
+    dated = history.withColumn("_month", parse_reporting_month(F.col("monthly_reporting_period"))).repartition("loan_identifier", "loan_age")
+    # Records that differ in the text of their month alone, the last thing compared, are in the same state.
+    best = F.max(F.struct("source_file", "_month", *loans.TIE_ORDER[:-1])).alias("best")
+    months = dated.groupBy("loan_identifier", "loan_age").agg(best)
     code = F.col("best.zero_balance_code")
     state = F.when(loans.default_flag(code) == 1, "default").when(code.isNotNull(), "closed").otherwise(F.col("best.current_loan_delinquency_status"))
     following = Window.partitionBy("loan_identifier").orderBy("loan_age")

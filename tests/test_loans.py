@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -88,6 +89,36 @@ def test_months_are_reduced_without_sorting_them(spark, capsys):
     assert "HashAggregate(" in steps[-1]
 
 
+def test_transitions_follow_the_last_record_of_each_month(spark, capsys):
+    """Made-up months with restatements, ties, gaps and missing values, compared with plain Python; tasks do not sort what they read."""
+    months = ("01/01/2007", "02/01/2007", "13/01/2007", "2007", None)
+    rows = [
+        (f"L{i % 5}" if i % 11 else None, (str(i * 7 % 13), f" {i % 9} ", None, "x")[(i % 17 == 0) + (i % 19 == 0) + (i % 23 == 0)], ("f1", "f2", None)[i % 3],
+         months[i * i % 5], (None, "S1", "S2")[i // 3 % 3], ("0", "1", None, " 2")[i // 2 % 4], ("10", None)[i // 7 % 2], (None, None, None, "03", "01", "9")[i // 4 % 6])
+        for i in range(300)
+    ]
+    schema = ("loan_identifier", "loan_age", "source_file", "monthly_reporting_period", *loans.TIE_ORDER[:-1])
+    folder = new_output_dir(spark, "made-up-months")
+    spark.createDataFrame(rows * 2, ", ".join(f"{c} string" for c in schema)).write.parquet(f"{folder}/loan_performance.parquet")
+
+    best = {}
+    for loan, age, source, month, *ties in rows:
+        if loan is None or age in (None, "x"):
+            continue
+        date = f"{month[6:]}{month[:2]}" if month in months[:2] else None
+        rank = [(v is not None, v and v.strip()) for v in (source, date, *ties, month)]
+        key = loan, int(age)
+        best[key] = max(best.get(key, rank), rank)
+    state = {k: "default" if r[5][1] in ("03", "9") else "closed" if r[5][1] else r[3][1] for k, r in best.items()}
+    want = Counter((s, state[loan, age + 1]) for (loan, age), s in state.items() if (loan, age + 1) in state)
+    got = lj.loan_delinquency_transitions(spark, folder)
+    assert {(r["from_state"], r["to_state"]): r["transitions"] for r in got.collect()} == want
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan[plan.rindex("Exchange"):]
+
+
 def test_default_flag_reads_codes_as_integers(spark):
     df = spark.createDataFrame([("03",), ("9",), ("01",), ("",), (None,), (" 09",)], "z string")
     assert [r[0] for r in df.select(loans.default_flag(F.col("z"))).collect()] == [1, 1, 0, 0, 0, 1]
